@@ -132,7 +132,7 @@ def resample(bars: DataFrame, unit: str = "hour", timeframes: tuple[str, ...] =
     A partial aggregation on (series, bucket); no row for an empty bucket.
     """
     src = bars.filter(F.col("timeframe").isin(*timeframes)) if timeframes else bars
-    return (src.withColumn("bucket_start", F.date_trunc(unit, "timestamp"))
+    return (src.withColumn("bucket_start", F.date_trunc(unit, "timestamp").cast("timestamp_ntz"))
             .groupBy(*SERIES, "bucket_start")
             .agg(F.min_by("open", "timestamp").alias("open"),
                  F.max("high").alias("high"),
