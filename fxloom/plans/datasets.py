@@ -9,6 +9,8 @@ from fxloom import SERIES
 from fxloom.operators import features as X
 from fxloom.operators import trading as TR
 from fxloom.plans.indicators import indicator_rows
+from fxloom.plans.sql_fragments import (
+    POSITIONED_BARS, all_indicators, kept_indicators, labelled as labelled_sql, validation)
 from fxloom.sources.tables import read_table
 
 KEY = (*SERIES, "timestamp")
@@ -120,3 +122,107 @@ def search_trading_params_job(spark: SparkSession, root: str) -> DataFrame:
     best = TR.best_by(_scores(spark, root).select(*SERIES, "trial_id", "score"), "score")
     return best.join(F.broadcast(trials), "trial_id").select(
         *SERIES, "trial_id", "score", "take_profit", "stop_loss", "buy_threshold", "sell_threshold")
+
+
+# Reference SQL (DuckDB) for the jobs above.
+_FEATURES_SQL = ", ".join(X.FEATURES)
+_LAB = ("WITH RECURSIVE " + POSITIONED_BARS + "," + all_indicators() + "," + kept_indicators() + ","
+        + labelled_sql())
+_VAL = _LAB + "," + validation()
+
+ATR_TARGETS_SQL = _LAB + """
+SELECT pair, timeframe, timestamp, move_pips, y_up, y_dn FROM lab"""
+
+FILTER_LABELS_SQL = _LAB + """
+SELECT pair, timeframe, timestamp, move_pips,
+       CASE WHEN move_pips > 1.7::DOUBLE * 1.313::DOUBLE THEN 1 ELSE 0 END::INTEGER AS label FROM lab"""
+
+SEQUENCES_SQL = ("WITH RECURSIVE " + POSITIONED_BARS + "," + all_indicators() + "," + kept_indicators() + f"""
+SELECT pair, timeframe, timestamp, seq FROM (
+  SELECT pair, timeframe, timestamp, j,
+         list([{_FEATURES_SQL}]) OVER (PARTITION BY pair, timeframe ORDER BY j
+              ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING) AS seq
+  FROM kept)
+WHERE j >= 20""")
+
+_SCALER = f""",
+long AS (UNPIVOT (SELECT pair, timeframe, j, {_FEATURES_SQL} FROM lab)
+         ON {_FEATURES_SQL} INTO NAME feature VALUE value),
+quart AS (SELECT pair, timeframe, feature, quantile_cont(value, [0.25, 0.5, 0.75]) AS q
+          FROM long GROUP BY ALL),
+scaler AS (SELECT pair, timeframe, feature, q[2] AS center,
+                  CASE WHEN q[3] - q[1] = 0 THEN 1.0 ELSE q[3] - q[1] END AS scale FROM quart)"""
+
+SCALER_FIT_SQL = _LAB + _SCALER + """
+SELECT pair, timeframe, feature, center, scale FROM scaler"""
+
+_SCALED_VECTOR = ", ".join(
+    f"(l.{f} - max(s.center) FILTER (WHERE s.feature = '{f}')) / max(s.scale) FILTER (WHERE s.feature = '{f}')"
+    for f in X.FEATURES)
+
+BUILD_TRAINING_SET_SQL = _LAB + _SCALER + f""",
+scaled AS (
+  SELECT l.pair, l.timeframe, l.timestamp, l.j, l.y_up, l.y_dn, [{_SCALED_VECTOR}] AS x
+  FROM lab l JOIN scaler s USING (pair, timeframe)
+  GROUP BY l.pair, l.timeframe, l.timestamp, l.j, l.y_up, l.y_dn, {", ".join("l." + f for f in X.FEATURES)}),
+seqs AS (
+  SELECT pair, timeframe, timestamp, j, y_up, y_dn,
+         list(x) OVER (PARTITION BY pair, timeframe ORDER BY j ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING) AS seq
+  FROM scaled),
+samples AS (
+  SELECT *, row_number() OVER (PARTITION BY pair, timeframe ORDER BY j) - 1 AS k,
+         count(*) OVER (PARTITION BY pair, timeframe) AS ns
+  FROM seqs WHERE j >= 20)
+SELECT pair, timeframe, timestamp, seq, y_up, y_dn,
+       CASE WHEN k >= ns - ceil(ns * 0.2) THEN 'validation' ELSE 'train' END AS split
+FROM samples"""
+
+FORECAST_ERROR_SQL = _VAL + """
+SELECT pair, timeframe, count(*) AS samples,
+       avg((abs(up_pred - y_up) + abs(dn_pred - y_dn)) / 2) AS mae
+FROM val GROUP BY ALL"""
+
+SIGNAL_FLAGS_SQL = ("WITH RECURSIVE " + POSITIONED_BARS + "," + all_indicators() + "," + kept_indicators() + """,
+pred AS (
+  SELECT *, CASE WHEN pair LIKE '%JPY' THEN 0.01 ELSE 0.0001 END AS tick FROM kept),
+z AS (SELECT *, ((sma_50 - close) / tick) / 37.0 AS z FROM pred),
+p AS (SELECT *, greatest(z, 0) AS up_pred, greatest(-z, 0) AS dn_pred, abs(z) / (abs(z) + 0.81373) AS filter_prob
+      FROM z)
+SELECT pair, timeframe, timestamp, up_pred, dn_pred, filter_prob,
+       up_pred > 0.61371 AS is_buy, dn_pred > 0.71371 AS is_sell,
+       up_pred > 0.61371 AND filter_prob > 0.5 AS gated_buy, dn_pred > 0.71371 AND filter_prob > 0.5 AS gated_sell
+FROM p""")
+
+_PAYOFFS = """,
+pay AS (
+  SELECT v.pair, v.timeframe, v.timestamp, t.trial_id,
+         CASE WHEN v.dn_pred > t.sell_threshold THEN 'sell' ELSE 'buy' END AS side,
+         CASE WHEN v.dn_pred > t.sell_threshold
+              THEN CASE WHEN v.y_dn < t.stop_loss THEN t.stop_loss - v.y_dn ELSE 0.0 END
+              ELSE v.y_up - t.take_profit END AS profit
+  FROM val v JOIN logic_trials t ON v.up_pred > t.buy_threshold OR v.dn_pred > t.sell_threshold)"""
+
+TUNING_PAYOFFS_SQL = _VAL + _PAYOFFS + """
+SELECT pair, timeframe, timestamp, trial_id, side, profit FROM pay"""
+
+_SCORES = """,
+series AS (SELECT DISTINCT pair, timeframe FROM kept),
+samples AS (SELECT pair, timeframe, count(*) AS n FROM val GROUP BY ALL),
+stats AS (SELECT pair, timeframe, trial_id, count(*) AS trades, avg(profit) AS m, stddev_pop(profit) AS sd
+          FROM pay GROUP BY ALL),
+scores AS (
+  SELECT s.pair, s.timeframe, t.trial_id, coalesce(c.n, 0)::BIGINT AS samples,
+         coalesce(st.trades, 0)::BIGINT AS trades,
+         CASE WHEN coalesce(c.n, 0) < 10 OR coalesce(st.trades, 0) < 10 OR coalesce(st.sd, 0) = 0 THEN -1.0
+              ELSE st.m / st.sd END AS score
+  FROM series s CROSS JOIN logic_trials t
+  LEFT JOIN samples c ON c.pair = s.pair AND c.timeframe = s.timeframe
+  LEFT JOIN stats st ON st.pair = s.pair AND st.timeframe = s.timeframe AND st.trial_id = t.trial_id)"""
+
+TUNING_SCORES_SQL = _VAL + _PAYOFFS + _SCORES + """
+SELECT pair, timeframe, trial_id, samples, trades, score FROM scores"""
+
+SEARCH_TRADING_PARAMS_SQL = _VAL + _PAYOFFS + _SCORES + """
+SELECT b.pair, b.timeframe, b.trial_id, b.score, t.take_profit, t.stop_loss, t.buy_threshold, t.sell_threshold
+FROM (SELECT *, row_number() OVER (PARTITION BY pair, timeframe ORDER BY score DESC, trial_id) AS rn FROM scores) b
+JOIN logic_trials t USING (trial_id) WHERE rn = 1"""

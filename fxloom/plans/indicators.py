@@ -10,6 +10,8 @@ from fxloom.operators import indicators as I
 from fxloom.operators.bars import VALUES
 from fxloom.operators.features import add_forward_move
 from fxloom.plans.series import clean_series
+from fxloom.plans.sql_fragments import (
+    POSITIONED_BARS, all_indicators, kept_indicators, recursive_indicators, window_indicators)
 
 KEY = (*SERIES, "timestamp")
 
@@ -77,3 +79,30 @@ def forward_move_job(spark: SparkSession, root: str, horizon: int = 20) -> DataF
     return add_forward_move(_positioned(spark, root), horizon).select(*KEY, "move_pips")
 
 
+
+
+# Reference SQL (DuckDB) for the jobs above.
+_REC = "WITH RECURSIVE " + POSITIONED_BARS + "," + recursive_indicators() + """
+SELECT p.pair, p.timeframe, p.timestamp, {cols} FROM pos p JOIN recout r USING (pair, timeframe, i)"""
+_WIN = "WITH " + POSITIONED_BARS + "," + window_indicators() + """
+SELECT pair, timeframe, timestamp, {cols} FROM win3"""
+
+SMA_SQL = _WIN.format(cols="sma_50")
+STOCHASTIC_SQL = _WIN.format(cols="stoch_k_14, stoch_d_14")
+EMA_SQL = _REC.format(cols="r.ema_12")
+RSI_SQL = _REC.format(cols="r.rsi_14")
+ATR_SQL = _REC.format(cols="r.atr_14")
+TRUE_RANGE_SQL = _REC.format(cols="r.true_range")
+MACD_SQL = _REC.format(cols="r.macd_12_26, r.macd_signal_12_26, r.macd_hist_12_26")
+
+INDICATOR_COLUMNS_SQL = ("pair, timeframe, timestamp, open, high, low, close, volume, sma_50, rsi_14, "
+                         "macd_12_26, macd_signal_12_26, macd_hist_12_26, stoch_k_14, stoch_d_14, atr_14")
+
+BUILD_INDICATORS_SQL = ("WITH RECURSIVE " + POSITIONED_BARS + "," + all_indicators() + "," + kept_indicators()
+                        + f"\nSELECT {INDICATOR_COLUMNS_SQL} FROM kept")
+
+FORWARD_MOVE_SQL = "WITH " + POSITIONED_BARS + """
+SELECT pair, timeframe, timestamp,
+       (lead(close, 20) OVER (PARTITION BY pair, timeframe ORDER BY i) - close)
+       / CASE WHEN pair LIKE '%JPY' THEN 0.01 ELSE 0.0001 END AS move_pips
+FROM pos"""

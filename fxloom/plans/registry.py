@@ -66,3 +66,62 @@ def promotion_registry_upsert_job(spark: SparkSession, root: str) -> DataFrame:
     registry = R.upsert_champions(R.current_champions(runs), R.promotion_decisions(runs))
     target = write_registry_version(spark, registry, runs, dataset_dir(spark, "registry", root))
     return spark.read.parquet(f"{target}/registry").select(*SERIES, "run_id", "source")
+
+
+# Reference SQL (DuckDB) for the jobs above.
+MERGE_PARAMS_SQL = """
+WITH latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY pair, timeframe, stage
+                                              ORDER BY written_at DESC, param_id DESC) AS rn
+                 FROM series_params WHERE stage IN ('indicators', 'architecture', 'trading'))
+  WHERE rn = 1),
+kv AS (SELECT pair, timeframe, stage, body, unnest(json_keys(body)) AS k FROM latest
+       WHERE json_valid(body) AND json_type(body) = 'OBJECT'),
+nums AS (
+  SELECT pair, timeframe, stage, k AS param, (body ->> ('$."' || k || '"'))::DOUBLE AS value,
+         CASE stage WHEN 'indicators' THEN 0 WHEN 'architecture' THEN 1 ELSE 2 END AS rk
+  FROM kv WHERE json_type(body, '$."' || k || '"') IN ('UBIGINT', 'BIGINT', 'DOUBLE'))
+SELECT pair, timeframe, param, value, stage
+FROM (SELECT *, row_number() OVER (PARTITION BY pair, timeframe, param ORDER BY rk DESC) AS rn FROM nums)
+WHERE rn = 1"""
+
+EXPIRE_VERSIONS_SQL = """
+WITH s AS (SELECT * FROM model_runs WHERE regexp_full_match(version, '[0-9]{14}'))
+SELECT run_id, artifact, pair, timeframe, version,
+       CASE WHEN version = max(version) OVER (PARTITION BY artifact, pair, timeframe) THEN 'keep'
+            ELSE 'expire' END AS action
+FROM s"""
+
+_NEWEST = """
+WITH m AS (SELECT * FROM model_runs WHERE artifact = 'metrics'),
+newest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY pair, timeframe, slot
+                                              ORDER BY created_at DESC, run_id DESC) AS rn FROM m)
+  WHERE rn = 1),
+sharpe AS (
+  SELECT *, CASE WHEN metrics IS NOT NULL AND json_valid(metrics)
+                  AND json_type(metrics, '$.sharpe_ratio') IN ('UBIGINT', 'BIGINT', 'DOUBLE')
+                 THEN (metrics ->> '$.sharpe_ratio')::DOUBLE END AS s
+  FROM newest),
+dec AS (
+  SELECT c.pair, c.timeframe, c.run_id AS challenger_run_id, p.run_id AS champion_run_id,
+         CASE WHEN c.metrics IS NULL THEN NULL ELSE coalesce(c.s, 0.0) END AS challenger_sharpe,
+         coalesce(p.s, -999.0) AS champion_sharpe, c.metrics IS NULL AS no_metrics
+  FROM (SELECT * FROM sharpe WHERE slot = 'candidate') c
+  LEFT JOIN (SELECT * FROM sharpe WHERE slot = 'production') p USING (pair, timeframe)),
+decisions AS (
+  SELECT pair, timeframe, challenger_run_id, champion_run_id, challenger_sharpe, champion_sharpe,
+         coalesce(NOT no_metrics AND NOT isnan(challenger_sharpe) AND NOT isnan(champion_sharpe)
+                  AND challenger_sharpe > champion_sharpe, false) AS promoted
+  FROM dec)"""
+
+PROMOTE_CHAMPIONS_SQL = _NEWEST + """
+SELECT * FROM decisions"""
+
+PROMOTION_REGISTRY_UPSERT_SQL = _NEWEST + """,
+champ AS (SELECT pair, timeframe, run_id FROM newest WHERE slot = 'production'),
+win AS (SELECT pair, timeframe, challenger_run_id AS run_id FROM decisions WHERE promoted)
+SELECT pair, timeframe, run_id, 'promoted' AS source FROM win
+UNION ALL
+SELECT c.pair, c.timeframe, c.run_id, 'kept' AS source FROM champ c
+WHERE NOT EXISTS (SELECT 1 FROM win w WHERE w.pair = c.pair AND w.timeframe = c.timeframe)"""
