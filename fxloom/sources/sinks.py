@@ -73,3 +73,11 @@ def write_parquet_checked(df: DataFrame, path: str, partition_by: tuple[str, ...
         if back != written:
             raise OSError(f"wrote {written} rows to {path} but read back {back}")
     return written
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
