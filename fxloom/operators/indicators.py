@@ -18,6 +18,7 @@ from fxloom.operators.bars import VALUES
 from fxloom.operators.positions import (
     BLOCK, DEFAULT_BLOCK_ROWS, HALO, SERIES_ROWS, block_window, with_blocks, with_positions)
 from fxloom.operators.smoothing import Smoothing, smooth
+from fxloom.session import materialize
 
 # Smallest positive double step at 1.0: a zero high-low range is replaced by it.
 MACHINE_EPSILON = 2.220446049250313e-16
@@ -141,7 +142,8 @@ def build_indicators(clean: DataFrame, params: IndicatorParams = DEFAULT_PARAMS,
     full = add_indicators(positioned(clean), params, ALL, block_rows=block_rows)
     names = params.names()
     kept = full.dropna(subset=[*VALUES, *names]).withColumnRenamed("position", "_raw_position")
-    kept = kept.drop(SERIES_ROWS)
+    # renumbering reads the kept rows twice (block counts and ranks)
+    kept = materialize(kept.drop(SERIES_ROWS))
     return with_positions(kept, order="_raw_position", bucket=F.col(BLOCK)).drop("_raw_position", BLOCK)
 
 

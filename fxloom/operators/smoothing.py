@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 
 from fxloom import SERIES
 from fxloom.operators.positions import BLOCK, SERIES_ROWS
-from fxloom.session import ship_package
+from fxloom.session import materialize, ship_package
 
 NAN = float("nan")
 
@@ -248,6 +248,10 @@ def smooth(df: DataFrame, spec: Smoothing, block_rows: int, position: str = "pos
     if block_rows <= 2 * spec.longest_seed():
         raise ValueError("block_rows must exceed twice the longest seed")
     ship_package(df.sparkSession)
+    # Both passes read these rows. Materialising them once avoids computing
+    # the upstream twice (column pruning makes the two plans differ, so their
+    # shuffles cannot be reused) and keeps their (series, block) partitioning.
+    df = materialize(df)
     kernel = _Kernel(spec)
     states = list(spec.states)
     extra = ["_sg_cf", "_sg_cs"] if spec.macd else []

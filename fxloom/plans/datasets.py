@@ -11,6 +11,7 @@ from fxloom.operators import trading as TR
 from fxloom.plans.indicators import indicator_rows
 from fxloom.plans.sql_fragments import (
     POSITIONED_BARS, all_indicators, kept_indicators, labelled as labelled_sql, validation)
+from fxloom.session import materialize
 from fxloom.sources.tables import read_table
 
 KEY = (*SERIES, "timestamp")
@@ -69,7 +70,7 @@ def training_set(rows: DataFrame, scaler: DataFrame) -> DataFrame:
 
 def build_training_set_job(spark: SparkSession, root: str) -> DataFrame:
     """Scaled, labelled sequences per series with a validation tail."""
-    rows = labelled(spark, root)
+    rows = materialize(labelled(spark, root))
     return training_set(rows, X.scaler_fit(rows)).select(*KEY, "seq", "y_up", "y_dn", "split")
 
 
@@ -103,8 +104,10 @@ def tuning_payoffs_job(spark: SparkSession, root: str) -> DataFrame:
 
 def _scores(spark: SparkSession, root: str) -> DataFrame:
     trials = read_table(spark, root, "logic_trials")
-    val = validation_rows(spark, root)
-    series = indicator_rows(spark, root).select(*SERIES).distinct()
+    rows = materialize(indicator_rows(spark, root))
+    val = samples(X.labelled_rows(rows, HORIZON)).filter(F.col("split") == "validation")
+    val = TR.with_baseline_predictions(val)
+    series = rows.select(*SERIES).distinct()
     counts = val.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("samples"))
     per_series = series.join(counts, list(SERIES), "left").select(
         *SERIES, F.coalesce("samples", F.lit(0)).alias("samples"))

@@ -88,3 +88,17 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
     sc.addPyFile(target)
     _SHIPPED.add(id(sc))
+
+
+def materialize(df):
+    """Compute ``df`` once and keep it (memory, spilling to disk) for several consumers.
+
+    Used where one intermediate feeds more than one branch of a plan. The
+    single ``count`` fills the cache before the branches run, so concurrent
+    stages never compute it twice; lost blocks are recomputed from lineage.
+    """
+    from pyspark import StorageLevel
+
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept
