@@ -1,0 +1,137 @@
+"""The whole research run for every instrument at once.
+
+ingest -> prepare -> model search -> forecaster -> threshold search ->
+trade filter -> holdout backtest -> promotion, each stage a DataFrame step
+over all series. One forecaster and one filter are fitted across series
+(features are scaled per series); thresholds are chosen per series.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fxloom import SERIES
+from fxloom.operators import bars as B
+from fxloom.operators import features as X
+from fxloom.operators import indicators as I
+from fxloom.operators import ingest as G
+from fxloom.operators import models as M
+from fxloom.operators import registry as R
+from fxloom.operators import trading as TR
+from fxloom.plans.datasets import HORIZON, WINDOW, samples
+from fxloom.plans.ingest import bar_rows, payload_rows
+from fxloom.plans.search import MAX_TRIALS, TRIAL_COLUMNS, score_trials, window_features
+from fxloom.session import materialize
+from fxloom.sources.sinks import dataset_dir, write_parquet_checked
+from fxloom.sources.tables import read_table
+
+KEY = (*SERIES, "timestamp")
+
+
+def ingest_all(spark: SparkSession, root: str) -> DataFrame:
+    """Raw series: per series the newest passing request, from decoded rows or raw responses."""
+    rows = bar_rows(spark, root).select("request_id", *SERIES, "t", "timestamp", *B.VALUES).unionByName(
+        payload_rows(spark, root).select("request_id", *SERIES, "t", "timestamp", *B.VALUES))
+    series, _ = G.series_from_requests(rows, read_table(spark, root, "ingest_requests"))
+    return series
+
+
+def prepare(bars: DataFrame, months: int = 3) -> DataFrame:
+    """Clean every series of the vendor bar store and split off its final ``months`` months."""
+    return B.holdout_split(B.clean_bars(bars).select(*KEY, *B.VALUES), months)
+
+
+def training_samples(train: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(labelled train rows, scaler, scaled training sequences)."""
+    rows = materialize(X.labelled_rows(I.build_indicators(train), HORIZON))
+    scaler = materialize(X.scaler_fit(rows))
+    seqs = X.chronological_tail(X.add_sequences(X.scale_features(rows, scaler, X.FEATURES, "_x"), "_x", WINDOW))
+    return rows, scaler, seqs
+
+
+def holdout_samples(holdout: DataFrame, scaler: DataFrame) -> DataFrame:
+    """Holdout rows with sequences scaled by the training scaler; indicators start cold."""
+    rows = X.labelled_rows(I.build_indicators(holdout), HORIZON)
+    return X.add_sequences(X.scale_features(rows, scaler, X.FEATURES, "_x"), "_x", WINDOW)
+
+
+def research_run_all_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run every stage for every instrument; one summary row per series with a backtest.
+
+    Ingestion writes the raw series of the newest passing requests; the
+    research data are the cleaned bars of the whole vendor store.
+    """
+    base = dataset_dir(spark, "research", root)
+    raw = ingest_all(spark, root)
+    write_parquet_checked(raw.select(*KEY, *B.VALUES, "request_id"), f"{base}/raw_series", partition_by=SERIES)
+    requests = spark.read.parquet(f"{base}/raw_series").groupBy(*SERIES).agg(
+        F.max("request_id").alias("request_id"))
+    split = materialize(prepare(read_table(spark, root, "bars")))
+    train = split.filter(F.col("split") == "train").drop("split")
+    holdout = split.filter(F.col("split") == "holdout").drop("split")
+
+    # model search over the trial table (window and ridge strength per series)
+    trial_table = read_table(spark, root, "model_trials")
+    if trial_table.count() > MAX_TRIALS:
+        raise ValueError("model trial table larger than the search handles")
+    trials = [r.asDict() for r in trial_table.select(*TRIAL_COLUMNS).collect()]
+    rows, scaler, seqs = training_samples(train)
+    search_base = materialize(window_features(rows, sorted({int(t["win"]) for t in trials})))
+    maes = score_trials(search_base, trials, f"{base}/model_search")
+    search_base.unpersist()
+    model_choice = TR.best_by(maes.withColumn("_neg", -F.col("mae")), "_neg").select(
+        *SERIES, F.col("trial_id").alias("model_trial_id"), F.col("mae").alias("search_mae"))
+
+    # forecaster on train sequences, early-stopped on the validation tail
+    seqs = materialize(seqs)
+    forecaster = M.fit_forecaster(seqs)
+    scored = materialize(forecaster.transform(seqs).drop("seq"))
+    seqs.unpersist()
+    rows.unpersist()
+
+    # threshold search on the validation tail with the forecaster's predictions
+    logic = read_table(spark, root, "logic_trials")
+    val = scored.filter(F.col("split") == "validation")
+    counts = val.groupBy(*SERIES).agg(F.count(F.lit(1)).alias("samples"))
+    per_series = scored.select(*SERIES).distinct().join(counts, list(SERIES), "left").fillna(0, ["samples"])
+    scores = TR.tuning_scores(TR.tuning_payoffs(val, logic), per_series, logic)
+    params = TR.best_by(scores.select(*SERIES, "trial_id", "score"), "score").join(
+        F.broadcast(logic), "trial_id").withColumnRenamed("trial_id", "logic_trial_id")
+    params = materialize(params)
+
+    # trade filter on the first 80% of samples, labelled with each series' thresholds
+    labelled_train = scored.join(params.select(*SERIES, "take_profit", "stop_loss"), list(SERIES)).withColumn(
+        "label", (F.col("move_pips") > F.col("take_profit") * F.col("stop_loss")).cast("int"))
+    trade_filter = M.fit_filter(labelled_train.filter(F.col("split") == "train"))
+
+
+    # backtest on the holdout with both models and the chosen thresholds
+    hold = holdout_samples(holdout, scaler)
+    predicted = M.score_filter(trade_filter, forecaster.transform(hold).drop("seq"))
+    with_params = predicted.join(params.select(*SERIES, "take_profit", "stop_loss", "buy_threshold",
+                                               "sell_threshold"), list(SERIES))
+    signals = TR.with_signals(with_params, F.col("buy_threshold"), F.col("sell_threshold"))
+    trades = TR.trade_log(signals, F.col("take_profit"), F.col("stop_loss")).select(*KEY, "side", "pnl")
+    write_parquet_checked(trades, f"{base}/trades")
+    written = spark.read.parquet(f"{base}/trades")
+    curve = TR.equity_curve(written.withColumn("trade_id", F.lit(0)), keys=SERIES, order=("timestamp", "trade_id"))
+    metrics = TR.trade_metrics(curve, hold.select(*SERIES).distinct(), keys=SERIES)
+
+    # promotion against the production champions of the run registry
+    champions = R.current_champions(read_table(spark, root, "model_runs"))
+    champ_metrics = read_table(spark, root, "model_runs").select(
+        F.col("run_id"), R.metric_sharpe("metrics").alias("champion_sharpe"))
+    champ = champions.join(champ_metrics, "run_id").select(*SERIES, "champion_sharpe")
+    out = (metrics.join(champ, list(SERIES), "left")
+           .withColumn("champion_sharpe", F.coalesce("champion_sharpe", F.lit(-999.0)))
+           .withColumn("promoted", ~F.isnan("sharpe_ratio") & ~F.isnan("champion_sharpe")
+                       & (F.col("sharpe_ratio") > F.col("champion_sharpe")))
+           .join(params.select(*SERIES, "logic_trial_id", "take_profit", "stop_loss", "buy_threshold",
+                               "sell_threshold"), list(SERIES), "left")
+           .join(model_choice, list(SERIES), "left")
+           .join(requests, list(SERIES), "left"))
+    write_parquet_checked(out, f"{base}/summary")
+    for df in (split, scaler, scored, params):
+        df.unpersist()
+    return spark.read.parquet(f"{base}/summary")
