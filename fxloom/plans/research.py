@@ -22,7 +22,7 @@ from fxloom.operators import trading as TR
 from fxloom.plans.datasets import HORIZON, WINDOW, samples
 from fxloom.plans.ingest import bar_rows, payload_rows
 from fxloom.plans.search import MAX_TRIALS, TRIAL_COLUMNS, score_trials, window_features
-from fxloom.session import materialize
+from fxloom.session import checkpoint_dir, materialize
 from fxloom.sources.sinks import dataset_dir, write_parquet_checked
 from fxloom.sources.tables import read_table
 
@@ -77,9 +77,11 @@ def research_run_all_job(spark: SparkSession, root: str) -> DataFrame:
         raise ValueError("model trial table larger than the search handles")
     trials = [r.asDict() for r in trial_table.select(*TRIAL_COLUMNS).collect()]
     rows, scaler, seqs = training_samples(train)
-    search_base = materialize(window_features(rows, sorted({int(t["win"]) for t in trials})))
+    # the window features carry hundreds of window expressions; a reliable
+    # checkpoint in the shared folder cuts that plan before the trial fits
+    checkpoint_dir(spark)
+    search_base = window_features(rows, sorted({int(t["win"]) for t in trials})).checkpoint()
     maes = score_trials(search_base, trials, f"{base}/model_search")
-    search_base.unpersist()
     model_choice = TR.best_by(maes.withColumn("_neg", -F.col("mae")), "_neg").select(
         *SERIES, F.col("trial_id").alias("model_trial_id"), F.col("mae").alias("search_mae"))
 
@@ -105,7 +107,6 @@ def research_run_all_job(spark: SparkSession, root: str) -> DataFrame:
         "label", (F.col("move_pips") > F.col("take_profit") * F.col("stop_loss")).cast("int"))
     trade_filter = M.fit_filter(labelled_train.filter(F.col("split") == "train"))
 
-
     # backtest on the holdout with both models and the chosen thresholds
     hold = holdout_samples(holdout, scaler)
     predicted = M.score_filter(trade_filter, forecaster.transform(hold).drop("seq"))

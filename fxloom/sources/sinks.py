@@ -28,6 +28,21 @@ def new_version(now: datetime | None = None) -> str:
     return (now or datetime.now(timezone.utc)).strftime("%Y%m%d%H%M%S")
 
 
+def run_dir(spark: SparkSession, kind: str, source: str) -> str:
+    """A folder of its own for one run of a job whose outputs are read back.
+
+    Runs are versioned under ``dataset_dir``: a later run never overwrites
+    files an earlier run's DataFrames still read. Names are the version stamp,
+    suffixed when two runs start in the same second.
+    """
+    base = os.path.join(dataset_dir(spark, kind, source), "runs")
+    stamp = new_version()
+    candidate, n = os.path.join(base, stamp), 1
+    while path_exists(spark, candidate):
+        candidate, n = os.path.join(base, f"{stamp}-{n}"), n + 1
+    return candidate
+
+
 TRADE_CSV_SCHEMA = T.StructType([
     T.StructField("trade_id", T.LongType()),
     T.StructField("timestamp", T.TimestampNTZType()),
