@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from fxloom import SERIES
 from fxloom.operators import indicators as I
 from fxloom.operators.bars import VALUES
@@ -79,8 +78,6 @@ def forward_move_job(spark: SparkSession, root: str, horizon: int = 20) -> DataF
     return add_forward_move(_positioned(spark, root), horizon).select(*KEY, "move_pips")
 
 
-
-
 # Reference SQL (DuckDB) for the jobs above.
 _REC = "WITH RECURSIVE " + POSITIONED_BARS + "," + recursive_indicators() + """
 SELECT p.pair, p.timeframe, p.timestamp, {cols} FROM pos p JOIN recout r USING (pair, timeframe, i)"""
@@ -106,3 +103,10 @@ SELECT pair, timeframe, timestamp,
        (lead(close, 20) OVER (PARTITION BY pair, timeframe ORDER BY i) - close)
        / CASE WHEN pair LIKE '%JPY' THEN 0.01 ELSE 0.0001 END AS move_pips
 FROM pos"""
+
+WARMUP_REPORT_SQL = ("WITH RECURSIVE " + POSITIONED_BARS + "," + all_indicators() + "," + kept_indicators() + """,
+c AS (SELECT pair, timeframe, count(*) AS clean_rows FROM clean GROUP BY ALL),
+k AS (SELECT pair, timeframe, count(*) AS kept_rows FROM kept GROUP BY ALL)
+SELECT pair, timeframe, clean_rows, coalesce(kept_rows, 0) AS kept_rows,
+       clean_rows - coalesce(kept_rows, 0) AS dropped_rows
+FROM c LEFT JOIN k USING (pair, timeframe)""")
