@@ -96,3 +96,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def write_json_records(records: DataFrame, path: str) -> None:
+    """Parameter or metric records as JSON lines, one folder per call, replaced on rerun.
+
+    NULL fields are written as ``null`` so a reader sees every key, and an
+    infinite double as the bare ``Infinity`` that ``read_json_records`` accepts.
+    """
+    records.write.mode("overwrite").option("ignoreNullFields", False).json(path)
+
+
+def read_json_records(spark: SparkSession, path: str, schema: T.StructType | str,
+                      multi_line: bool = False) -> DataFrame:
+    """Records read with a declared schema; ``multi_line`` for indented one-record files."""
+    return (spark.read.schema(schema).option("multiLine", multi_line)
+            .option("allowNonNumericNumbers", True).json(path))
