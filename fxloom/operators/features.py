@@ -6,7 +6,7 @@ halo, so the work for one series is spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxloom import SERIES
@@ -14,6 +14,7 @@ from fxloom.functions.columns import pip_size
 from fxloom.functions.trading import filter_label, targets_in_atr
 from fxloom.operators.positions import (
     DEFAULT_BLOCK_ROWS, HALO, block_window, with_blocks)
+from fxloom.session import cut_lineage, materialize
 
 # Model inputs, in order: the bar values and every indicator except ATR,
 # which only scales the targets.
@@ -64,18 +65,82 @@ def to_long(df: DataFrame, features: tuple[str, ...] | list[str], keys: tuple[st
     return df.unpivot(list(keys), list(features), "feature", "value")
 
 
+def exact_quantiles(long: DataFrame, probs: tuple[float, ...] = (0.25, 0.5, 0.75),
+                    keys: tuple[str, ...] = (*SERIES, "feature"), value: str = "value",
+                    accuracy: int = 20_000) -> DataFrame:
+    """Exact linearly interpolated quantiles of ``value`` per ``keys``, as array column ``q``.
+
+    For quantile p of n values the result is v[k] + (p*(n-1) - k) * (v[k+1] - v[k])
+    with k = floor(p*(n-1)), the order statistics v sorted ascending (as NumPy
+    and Spark's ``percentile`` define it). No group is held in one task:
+
+    1. One partial aggregation gives n and a Greenwald-Khanna sketch, whose
+       values at p -/+ 3/``accuracy`` bracket the needed order statistics.
+    2. Rows below the bracket are only counted. Rows inside it are reduced to
+       (value, multiplicity), about 6n/``accuracy`` distinct values per group,
+       and a running sum of multiplicities gives each value's rank range.
+    3. A group whose bracket misses a needed rank (the sketch's bound not
+       holding) is redone over its whole range, so the result stays exact.
+    """
+    margin = 3.0 / accuracy
+    edges = sorted({min(max(x, 0.0), 1.0) for p in probs for x in (p - margin, p + margin)})
+    # every step reads the values: a written table computes the upstream once
+    # and cuts its lineage, so the steps below plan against a short plan
+    data = cut_lineage(long.select(*keys, value).filter(F.col(value).isNotNull()), "quantile-values")
+    sketch = data.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.min(value).alias("_min"), F.max(value).alias("_max"),
+        F.percentile_approx(value, edges, accuracy).alias("_e"))
+    at = {x: i for i, x in enumerate(edges)}
+    lo = F.least(*[F.col("_e")[at[min(max(p - margin, 0.0), 1.0)]] for p in probs])
+    hi = F.greatest(*[F.col("_e")[at[min(max(p + margin, 0.0), 1.0)]] for p in probs])
+    bounds = materialize(sketch.select(
+        *keys, "_n", F.when(lo <= F.col("_min"), F.lit(None)).otherwise(lo).alias("_lo"),
+        F.when(hi >= F.col("_max"), F.lit(None)).otherwise(hi).alias("_hi")))
+
+    def ranks(b: DataFrame) -> DataFrame:
+        below = F.col("_lo").isNotNull() & (F.col(value) < F.col("_lo"))
+        above = F.col("_hi").isNotNull() & (F.col(value) > F.col("_hi"))
+        # rows below the bracket collapse into one NULL-valued entry per group,
+        # which sorts first, so the running sum starts from their count
+        kept = data.join(b.select(*keys, "_n", "_lo", "_hi"), list(keys)).filter(~above)
+        counts = kept.groupBy(*keys, "_n", F.when(below, F.lit(None)).otherwise(F.col(value)).alias(value)).agg(
+            F.count(F.lit(1)).alias("_m"))
+        upto = Window.partitionBy(*keys).orderBy(F.col(value).asc_nulls_first()).rowsBetween(
+            Window.unboundedPreceding, 0)
+        ranked = counts.withColumn("_end", F.sum("_m").over(upto)).withColumn("_start", F.col("_end") - F.col("_m"))
+        picks = []
+        for i, p in enumerate(probs):
+            pos = F.lit(p) * (F.col("_n") - 1)
+            k = F.floor(pos)
+            k1 = F.least(k + 1, F.col("_n") - 1)
+            picks += [
+                F.max(F.when((F.col("_start") <= k) & (k < F.col("_end")), F.col(value))).alias(f"_v{i}"),
+                F.max(F.when((F.col("_start") <= k1) & (k1 < F.col("_end")), F.col(value))).alias(f"_w{i}"),
+                F.first(pos - k).alias(f"_f{i}")]
+        return ranked.groupBy(*keys).agg(*picks)
+
+    found = materialize(ranks(bounds))
+    complete = F.lit(True)
+    for i in range(len(probs)):
+        complete = complete & F.col(f"_v{i}").isNotNull() & F.col(f"_w{i}").isNotNull()
+    good = found.filter(complete)
+    missed = bounds.join(found.filter(~complete).select(*keys), list(keys), "left_semi")
+    q = F.array(*[F.col(f"_v{i}") + F.col(f"_f{i}") * (F.col(f"_w{i}") - F.col(f"_v{i}")) for i in range(len(probs))])
+    if missed.isEmpty():
+        return good.select(*keys, q.alias("q"))
+    redone = ranks(missed.withColumn("_lo", F.lit(None).cast("double")).withColumn("_hi", F.lit(None).cast("double")))
+    return good.unionByName(redone).select(*keys, q.alias("q"))
+
+
 def scaler_fit(rows: DataFrame, features: tuple[str, ...] | list[str] = FEATURES) -> DataFrame:
     """Exact robust-scaling statistics per series and feature.
 
     center = median and scale = 75th minus 25th percentile, both linearly
-    interpolated between order statistics; a zero scale becomes 1. Exact
-    percentiles hold a group's values in one task; ``scaler_fit_approx`` is
-    the bounded-memory variant for very long series.
+    interpolated between order statistics; a zero scale becomes 1. The
+    quantiles come from ``exact_quantiles``, which never holds a whole group
+    in one task; ``scaler_fit_approx`` gives sketch values in one pass.
     """
-    long = to_long(rows, features)
-    q = long.groupBy(*SERIES, "feature").agg(
-        F.percentile("value", [0.25, 0.5, 0.75]).alias("q"))
-    return _scaler_from_quartiles(q)
+    return _scaler_from_quartiles(exact_quantiles(to_long(rows, features)))
 
 
 def scaler_fit_approx(rows: DataFrame, features: tuple[str, ...] | list[str] = FEATURES,

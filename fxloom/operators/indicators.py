@@ -144,7 +144,8 @@ def build_indicators(clean: DataFrame, params: IndicatorParams = DEFAULT_PARAMS,
     kept = full.dropna(subset=[*VALUES, *names]).withColumnRenamed("position", "_raw_position")
     # renumbering reads the kept rows twice (block counts and ranks)
     kept = materialize(kept.drop(SERIES_ROWS))
-    return with_positions(kept, order="_raw_position", bucket=F.col(BLOCK)).drop("_raw_position", BLOCK)
+    return with_positions(kept, order="_raw_position", bucket=F.col(BLOCK), keep_input=False).drop(
+        "_raw_position", BLOCK)
 
 
 def warmup_report(clean: DataFrame, kept: DataFrame) -> DataFrame:

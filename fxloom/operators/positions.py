@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxloom import SERIES
+from fxloom.session import materialize
 
 BLOCK = "_block"
 HALO = "_halo"
@@ -30,14 +31,21 @@ DEFAULT_BLOCK_ROWS = 200_000
 
 
 def with_positions(df: DataFrame, order: str = "timestamp", bucket: Column | None = None,
-                   position: str = "position", keys: tuple[str, ...] = SERIES) -> DataFrame:
+                   position: str = "position", keys: tuple[str, ...] = SERIES,
+                   keep_input: bool = True) -> DataFrame:
     """Add the 0-based position of each row in its series by ``order``, and the series length.
 
     ``bucket`` must be monotone in ``order`` (default: the calendar day of the
     timestamp), so that every bucket covers a contiguous run of positions.
+    The input feeds both the bucket counts and the ranking; with
+    ``keep_input`` it is persisted once so its upstream (a scan and a
+    deduplicating shuffle of the bars) runs once. Pass False when ``df`` is
+    already persisted.
     """
     bucket = F.to_date(order) if bucket is None else bucket
     rows = df.withColumn("_pbucket", bucket)
+    if keep_input:
+        rows = materialize(rows)
     counts = rows.groupBy(*keys, "_pbucket").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.partitionBy(*keys).orderBy("_pbucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(

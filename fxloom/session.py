@@ -102,3 +102,20 @@ def materialize(df):
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
     return kept
+
+
+def cut_lineage(df, name: str = "intermediate"):
+    """Write ``df`` once as Parquet in the shared checkpoint folder and read it back.
+
+    The returned DataFrame's plan is a plain file scan: later steps plan
+    quickly and a lost executor re-reads files instead of recomputing the
+    upstream. ``Dataset.checkpoint`` on an unpersisted plan would compute the
+    upstream twice (once to count, once to write); a written table computes it
+    once and stays columnar.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    path = os.path.join(checkpoint_dir(spark), "fxloom-tables", f"{name}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
