@@ -49,36 +49,58 @@ def trade_log(rows: DataFrame, take_profit: float | Column, stop_loss: float | C
             .withColumn("pnl", backtest_pnl(F.col(buy), F.col(sell), F.col("move_pips"), tp, sl)))
 
 
+def trial_grid(trials: DataFrame, max_trials: int = 100_000,
+               cols: tuple[str, ...] = ("trial_id", "take_profit", "stop_loss", "buy_threshold",
+                                        "sell_threshold")) -> list[dict]:
+    """The rows of a threshold trial table by id, checked to be a small parameter grid."""
+    rows = trials.select(*cols).limit(max_trials + 1).collect()
+    if len(rows) > max_trials:
+        raise ValueError(f"more than {max_trials} threshold trials")
+    return [r.asDict() for r in sorted(rows, key=lambda r: r["trial_id"])]
+
+
+def _trial_array(grid: list[dict]) -> Column:
+    """The trial grid as a literal array of structs, for a map-side ``explode``."""
+    return F.array(*[F.struct(F.lit(int(t["trial_id"])).cast("long").alias("trial_id"),
+                              *[F.lit(float(t[c])).cast("double").alias(c)
+                                for c in ("take_profit", "stop_loss", "buy_threshold", "sell_threshold")])
+                     for t in grid])
+
+
 def tuning_payoffs(rows: DataFrame, trials: DataFrame, max_trials: int = 100_000) -> DataFrame:
     """Per (row, trial) where the trial's thresholds fire: side and profit in ATR units.
 
-    The trial table is a parameter grid, checked to be small and broadcast;
-    the join condition keeps only firing pairs, so nothing else is produced.
+    The trial table is a parameter grid, checked to be small and carried as a
+    literal array: every row is expanded over the trials and filtered in the
+    same map-side stage, so no join or shuffle is involved and only firing
+    pairs leave the stage.
     """
-    n = trials.count()
-    if n > max_trials:
-        raise ValueError(f"{n} trials exceed the broadcast bound {max_trials}")
     up, dn = nan_to_null("up_pred"), nan_to_null("dn_pred")
-    t = F.broadcast(trials.select("trial_id", "take_profit", "stop_loss", "buy_threshold", "sell_threshold"))
-    fired = rows.join(t, (up > t["buy_threshold"]) | (dn > t["sell_threshold"]))
+    expanded = rows.withColumn("_trial", F.explode(_trial_array(trial_grid(trials, max_trials))))
+    expanded = expanded.select("*", *[F.col(f"_trial.{c}").alias(c) for c in (
+        "trial_id", "take_profit", "stop_loss", "buy_threshold", "sell_threshold")]).drop("_trial")
     is_buy = up > F.col("buy_threshold")
     is_sell = dn > F.col("sell_threshold")
+    fired = expanded.filter(is_buy | is_sell)
     return (fired.withColumn("side", F.when(is_sell, "sell").otherwise("buy"))
             .withColumn("profit", tuning_pnl(is_buy, is_sell, F.col("y_up"), F.col("y_dn"),
                                              F.col("take_profit"), F.col("stop_loss"))))
 
 
-def tuning_scores(payoffs: DataFrame, samples: DataFrame, trials: DataFrame, min_count: int = 10) -> DataFrame:
+def tuning_scores(payoffs: DataFrame, samples: DataFrame, trials: DataFrame, min_count: int = 10,
+                  max_trials: int = 100_000) -> DataFrame:
     """Score of every (series, trial): mean(profit) / population std(profit), else -1.
 
     -1 when the series has fewer than ``min_count`` samples, the trial fewer
     than ``min_count`` trades, or the deviation is 0. ``samples`` holds one row
-    per series with its sample count; every trial gets a row for every series.
+    per series with its sample count; every trial gets a row for every series,
+    by expanding each series row over the checked-small list of trial ids.
     """
     stats = payoffs.groupBy(*SERIES, "trial_id").agg(
         F.count(F.lit(1)).alias("trades"), F.avg("profit").alias("_mean"),
         F.stddev_pop("profit").alias("_std"))
-    grid = samples.join(F.broadcast(trials.select("trial_id")), how="cross")
+    ids = F.array(*[F.lit(int(t["trial_id"])).cast("long") for t in trial_grid(trials, max_trials, ("trial_id",))])
+    grid = samples.withColumn("trial_id", F.explode(ids))
     scored = grid.join(stats, [*SERIES, "trial_id"], "left")
     trades = F.coalesce("trades", F.lit(0)).cast("long")
     bad = (F.col("samples") < min_count) | (trades < min_count) | F.coalesce(F.col("_std") == 0, F.lit(True))

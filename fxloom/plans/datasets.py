@@ -11,7 +11,7 @@ from fxloom.operators import trading as TR
 from fxloom.plans.indicators import indicator_rows
 from fxloom.plans.sql_fragments import (
     POSITIONED_BARS, all_indicators, kept_indicators, labelled as labelled_sql, validation)
-from fxloom.session import materialize
+from fxloom.session import bounded_broadcast, materialize
 from fxloom.sources.tables import read_table
 
 KEY = (*SERIES, "timestamp")
@@ -123,7 +123,7 @@ def search_trading_params_job(spark: SparkSession, root: str) -> DataFrame:
     """Best threshold trial per series, with its parameters."""
     trials = read_table(spark, root, "logic_trials")
     best = TR.best_by(_scores(spark, root).select(*SERIES, "trial_id", "score"), "score")
-    return best.join(F.broadcast(trials), "trial_id").select(
+    return best.join(bounded_broadcast(trials), "trial_id").select(
         *SERIES, "trial_id", "score", "take_profit", "stop_loss", "buy_threshold", "sell_threshold")
 
 

@@ -22,7 +22,7 @@ from fxloom.operators import trading as TR
 from fxloom.plans.datasets import HORIZON, WINDOW, samples
 from fxloom.plans.ingest import bar_rows, payload_rows
 from fxloom.plans.search import MAX_TRIALS, TRIAL_COLUMNS, score_trials, window_features
-from fxloom.session import checkpoint_dir, materialize
+from fxloom.session import bounded_broadcast, checkpoint_dir, materialize
 from fxloom.sources.sinks import dataset_dir, write_parquet_checked
 from fxloom.sources.tables import read_table
 
@@ -99,7 +99,7 @@ def research_run_all_job(spark: SparkSession, root: str) -> DataFrame:
     per_series = scored.select(*SERIES).distinct().join(counts, list(SERIES), "left").fillna(0, ["samples"])
     scores = TR.tuning_scores(TR.tuning_payoffs(val, logic), per_series, logic)
     params = TR.best_by(scores.select(*SERIES, "trial_id", "score"), "score").join(
-        F.broadcast(logic), "trial_id").withColumnRenamed("trial_id", "logic_trial_id")
+        bounded_broadcast(logic), "trial_id").withColumnRenamed("trial_id", "logic_trial_id")
     params = materialize(params)
 
     # trade filter on the first 80% of samples, labelled with each series' thresholds

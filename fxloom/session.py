@@ -39,11 +39,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
     A cluster names a folder every executor can reach. Only when the setting
-    is absent (a local session) is a fresh private folder created and set.
+    is absent (a local session) is one chosen and set: a fresh folder under
+    the session's warehouse directory, never a machine-local temp folder.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
-        current = tempfile.mkdtemp(prefix="fxloom-ckpt-")
+        import uuid
+
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if warehouse.startswith("file:"):
+            warehouse = warehouse[len("file:"):]
+        current = os.path.join(warehouse, "fxloom-checkpoints", uuid.uuid4().hex)
         spark.conf.set("spark.checkpoint.dir", current)
     spark.sparkContext.setCheckpointDir(current)
     return current
@@ -119,3 +125,18 @@ def cut_lineage(df, name: str = "intermediate"):
     path = os.path.join(checkpoint_dir(spark), "fxloom-tables", f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+BROADCAST_ROWS = 100_000
+
+
+def bounded_broadcast(df, max_rows: int = BROADCAST_ROWS):
+    """``df`` marked for broadcast when it holds at most ``max_rows`` rows, else unchanged.
+
+    A broadcast copy goes to every executor, so it is only hinted for a side
+    whose size is checked here (a ``limit`` count stops after ``max_rows``+1
+    rows). A larger side keeps the ordinary shuffled join.
+    """
+    from pyspark.sql import functions as F
+
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
