@@ -67,7 +67,7 @@ def to_long(df: DataFrame, features: tuple[str, ...] | list[str], keys: tuple[st
 
 def exact_quantiles(long: DataFrame, probs: tuple[float, ...] = (0.25, 0.5, 0.75),
                     keys: tuple[str, ...] = (*SERIES, "feature"), value: str = "value",
-                    accuracy: int = 20_000) -> DataFrame:
+                    accuracy: int = 20_000, cut: bool = True) -> DataFrame:
     """Exact linearly interpolated quantiles of ``value`` per ``keys``, as array column ``q``.
 
     For quantile p of n values the result is v[k] + (p*(n-1) - k) * (v[k+1] - v[k])
@@ -81,12 +81,16 @@ def exact_quantiles(long: DataFrame, probs: tuple[float, ...] = (0.25, 0.5, 0.75
        and a running sum of multiplicities gives each value's rank range.
     3. A group whose bracket misses a needed rank (the sketch's bound not
        holding) is redone over its whole range, so the result stays exact.
+
+    Every step reads the values, so with ``cut`` they are first written once
+    to the shared checkpoint folder; pass False when ``long`` already reads
+    such a written table.
     """
     margin = 3.0 / accuracy
     edges = sorted({min(max(x, 0.0), 1.0) for p in probs for x in (p - margin, p + margin)})
-    # every step reads the values: a written table computes the upstream once
-    # and cuts its lineage, so the steps below plan against a short plan
-    data = cut_lineage(long.select(*keys, value).filter(F.col(value).isNotNull()), "quantile-values")
+    data = long.select(*keys, value).filter(F.col(value).isNotNull())
+    if cut:
+        data = cut_lineage(data, "quantile-values")
     sketch = data.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"), F.min(value).alias("_min"), F.max(value).alias("_max"),
         F.percentile_approx(value, edges, accuracy).alias("_e"))
@@ -140,7 +144,10 @@ def scaler_fit(rows: DataFrame, features: tuple[str, ...] | list[str] = FEATURES
     quantiles come from ``exact_quantiles``, which never holds a whole group
     in one task; ``scaler_fit_approx`` gives sketch values in one pass.
     """
-    return _scaler_from_quartiles(exact_quantiles(to_long(rows, features)))
+    # the passes of the quantile search read the rows: they are written once,
+    # narrow and wide (one double per feature), and unpivoted on every read
+    wide = cut_lineage(rows.select(*SERIES, *features), "scaler-rows")
+    return _scaler_from_quartiles(exact_quantiles(to_long(wide, features), cut=False))
 
 
 def scaler_fit_approx(rows: DataFrame, features: tuple[str, ...] | list[str] = FEATURES,
