@@ -22,7 +22,7 @@ from fxloom.operators import trading as TR
 from fxloom.plans.datasets import HORIZON, WINDOW, samples
 from fxloom.plans.ingest import bar_rows, payload_rows
 from fxloom.plans.search import MAX_TRIALS, TRIAL_COLUMNS, score_trials, window_features
-from fxloom.session import bounded_broadcast, checkpoint_dir, materialize
+from fxloom.session import bounded_broadcast, checkpoint_dir, cut_lineage, materialize
 from fxloom.sources.sinks import dataset_dir, write_parquet_checked
 from fxloom.sources.tables import read_table
 
@@ -44,8 +44,8 @@ def prepare(bars: DataFrame, months: int = 3) -> DataFrame:
 
 def training_samples(train: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(labelled train rows, scaler, scaled training sequences)."""
-    rows = materialize(X.labelled_rows(I.build_indicators(train), HORIZON))
-    scaler = materialize(X.scaler_fit(rows))
+    rows = cut_lineage(X.labelled_rows(I.build_indicators(train), HORIZON), "research-rows")
+    scaler = cut_lineage(X.scaler_fit(rows), "research-scaler")
     seqs = X.chronological_tail(X.add_sequences(X.scale_features(rows, scaler, X.FEATURES, "_x"), "_x", WINDOW))
     return rows, scaler, seqs
 
@@ -67,7 +67,7 @@ def research_run_all_job(spark: SparkSession, root: str) -> DataFrame:
     write_parquet_checked(raw.select(*KEY, *B.VALUES, "request_id"), f"{base}/raw_series", partition_by=SERIES)
     requests = spark.read.parquet(f"{base}/raw_series").groupBy(*SERIES).agg(
         F.max("request_id").alias("request_id"))
-    split = materialize(prepare(read_table(spark, root, "bars")))
+    split = cut_lineage(prepare(read_table(spark, root, "bars")), "research-split")
     train = split.filter(F.col("split") == "train").drop("split")
     holdout = split.filter(F.col("split") == "holdout").drop("split")
 
@@ -88,7 +88,7 @@ def research_run_all_job(spark: SparkSession, root: str) -> DataFrame:
     # forecaster on train sequences, early-stopped on the validation tail
     seqs = materialize(seqs)
     forecaster = M.fit_forecaster(seqs)
-    scored = materialize(forecaster.transform(seqs).drop("seq"))
+    scored = cut_lineage(forecaster.transform(seqs).drop("seq"), "research-scored")
     seqs.unpersist()
     rows.unpersist()
 
@@ -100,7 +100,7 @@ def research_run_all_job(spark: SparkSession, root: str) -> DataFrame:
     scores = TR.tuning_scores(TR.tuning_payoffs(val, logic), per_series, logic)
     params = TR.best_by(scores.select(*SERIES, "trial_id", "score"), "score").join(
         bounded_broadcast(logic), "trial_id").withColumnRenamed("trial_id", "logic_trial_id")
-    params = materialize(params)
+    params = cut_lineage(params, "research-params")
 
     # trade filter on the first 80% of samples, labelled with each series' thresholds
     labelled_train = scored.join(params.select(*SERIES, "take_profit", "stop_loss"), list(SERIES)).withColumn(
@@ -109,7 +109,8 @@ def research_run_all_job(spark: SparkSession, root: str) -> DataFrame:
 
     # backtest on the holdout with both models and the chosen thresholds
     hold = holdout_samples(holdout, scaler)
-    predicted = M.score_filter(trade_filter, forecaster.transform(hold).drop("seq"))
+    predicted = cut_lineage(M.score_filter(trade_filter, forecaster.transform(hold).drop("seq")),
+                            "research-predicted")
     with_params = predicted.join(params.select(*SERIES, "take_profit", "stop_loss", "buy_threshold",
                                                "sell_threshold"), list(SERIES))
     signals = TR.with_signals(with_params, F.col("buy_threshold"), F.col("sell_threshold"))
