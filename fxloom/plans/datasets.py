@@ -11,7 +11,7 @@ from fxloom.operators import trading as TR
 from fxloom.plans.indicators import indicator_rows
 from fxloom.plans.sql_fragments import (
     POSITIONED_BARS, all_indicators, kept_indicators, labelled as labelled_sql, validation)
-from fxloom.session import bounded_broadcast, materialize
+from fxloom.session import bounded_broadcast, cut_lineage, materialize
 from fxloom.sources.tables import read_table
 
 KEY = (*SERIES, "timestamp")
@@ -104,7 +104,9 @@ def tuning_payoffs_job(spark: SparkSession, root: str) -> DataFrame:
 
 def _scores(spark: SparkSession, root: str) -> DataFrame:
     trials = read_table(spark, root, "logic_trials")
-    rows = materialize(indicator_rows(spark, root))
+    # read twice (validation samples, series list): a written table keeps
+    # the plans of both short and survives a lost executor
+    rows = cut_lineage(indicator_rows(spark, root), "indicator-rows")
     val = samples(X.labelled_rows(rows, HORIZON)).filter(F.col("split") == "validation")
     val = TR.with_baseline_predictions(val)
     series = rows.select(*SERIES).distinct()
