@@ -70,7 +70,8 @@ def training_set(rows: DataFrame, scaler: DataFrame) -> DataFrame:
 
 def build_training_set_job(spark: SparkSession, root: str) -> DataFrame:
     """Scaled, labelled sequences per series with a validation tail."""
-    rows = materialize(labelled(spark, root))
+    # read by the scaler's passes and by the sequences: a written table
+    rows = cut_lineage(labelled(spark, root), "labelled-rows")
     return training_set(rows, X.scaler_fit(rows)).select(*KEY, "seq", "y_up", "y_dn", "split")
 
 
