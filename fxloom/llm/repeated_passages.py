@@ -32,7 +32,8 @@ from fxloom.session import cut_lineage, ship_package
 
 SAMPLE = 16
 BUCKET_BYTES = 16 << 20
-FLUSH_RECORDS = 2_000_000
+FLUSH_RECORDS = 1_000_000
+SLICE = 1 << 20
 _U = np.uint64
 SAMPLED = np.dtype([("key", "<u8"), ("doc", "<i8"), ("start", "<i4")])
 SPAN = np.dtype([("doc", "<i8"), ("start", "<i4"), ("end", "<i4")])
@@ -90,7 +91,7 @@ def _sampled(length: int, buckets: int):
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             data, offsets = flat_text(batch.column(1))
-            for lo, hi in slices(offsets):
+            for lo, hi in slices(offsets, SLICE):
                 own = offsets[lo:hi + 1]
                 key, doc, start, _ = _sample_runs(data[own[0]:own[-1]], own - own[0], length)
                 records = np.empty(len(key), SAMPLED)
@@ -161,7 +162,7 @@ def _text_with_records(batches: Iterator[pa.RecordBatch]):
                 sorted_records = records[np.lexsort((records["start"], records["doc"]))]
             ids = part.column("doc").to_numpy()
             data, offsets = flat_text(part.column("text"))
-            for lo, hi in slices(offsets):
+            for lo, hi in slices(offsets, SLICE):
                 own = offsets[lo:hi + 1]
                 yield ids[lo:hi], data[own[0]:own[-1]], own - own[0], sorted_records
 
@@ -231,7 +232,7 @@ def _tied_suffixes(length: int, buckets: int, doc_buckets: int):
             suffixes["doc"], suffixes["start"] = ids[of], start
             held.append(suffixes)
             count += len(suffixes)
-            if count >= 2 * FLUSH_RECORDS:
+            if count >= FLUSH_RECORDS:
                 yield from settle(held)
                 held, count = [], 0
         if held:
