@@ -6,11 +6,12 @@ built at once:
 
 1. A cover sample is taken: of each passage of ``length`` bytes, the 16-byte
    string with the least hash. Equal passages hold the same sample string,
-   wherever they stand. Sample strings are dealt to buckets by hash, and each
-   bucket is sorted alone; strings found in two documents are ranked as shared.
-2. Only suffixes whose sample string is shared can tie. Their bytes go to
-   suffix buckets, which are again sorted one at a time; the least document of
-   each run of equal suffixes keeps the passage.
+   wherever they stand. Neighbouring passages with one sample string form a
+   stretch. Stretches are dealt to buckets by sample string, and each bucket is
+   sorted alone. Equal stretches are settled there: the least document keeps its own.
+2. Only where one sample string has different stretches can single suffixes
+   still tie. One copy of each such stretch is cut into its suffixes, and these go
+   to suffix buckets, which are again sorted one at a time.
 
 Records travel packed, one row per task and bucket, and a task keeps only the
 least document for strings that several of its own documents hold. A passage
@@ -28,6 +29,7 @@ from pyspark.sql import functions as F
 
 from fxloom.llm.tables import read_documents
 from fxloom.llm.text_bytes import SubstringHashes, flat_text, mix, slices
+from fxloom.llm.word_tokens import ranges
 from fxloom.session import cut_lineage, ship_package
 
 SAMPLE = 16
@@ -35,7 +37,8 @@ BUCKET_BYTES = 16 << 20
 FLUSH_RECORDS = 1_000_000
 SLICE = 1 << 20
 _U = np.uint64
-SAMPLED = np.dtype([("key", "<u8"), ("doc", "<i8"), ("start", "<i4")])
+STRETCH = np.dtype([("key", "<u8"), ("body", "<u8"), ("doc", "<i8"), ("start", "<i4"), ("end", "<i4")])
+SUFFIX = np.dtype([("key", "<u8"), ("doc", "<i8"), ("start", "<i4")])
 SPAN = np.dtype([("doc", "<i8"), ("start", "<i4"), ("end", "<i4")])
 _ROWS = "bucket int, doc long, text string, records binary"
 
@@ -50,13 +53,12 @@ def _least_of(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:-rest], values[rest:]) if rest else values
 
 
-def _sample_runs(data: np.ndarray, offsets: np.ndarray, length: int):
-    """(key, document, first start, last start) of runs of passages with one sample string."""
-    grams = SubstringHashes(data).windows(SAMPLE)
+def _stretches(data: np.ndarray, offsets: np.ndarray, length: int, hashes: SubstringHashes) -> np.ndarray:
+    """Stretches of the documents, in order; ``doc`` counts them from 0."""
+    grams = hashes.windows(SAMPLE)
     width = length - SAMPLE + 1
     if len(grams) < width:
-        none = np.empty(0, np.int64)
-        return none.astype(_U), none, none, none
+        return np.empty(0, STRETCH)
     least = _least_of(grams, width)
     doc = np.searchsorted(offsets, np.arange(len(least)), side="right") - 1
     inside = np.arange(len(least)) + length <= offsets[doc + 1]
@@ -65,7 +67,11 @@ def _sample_runs(data: np.ndarray, offsets: np.ndarray, length: int):
     first = np.flatnonzero(new & inside)
     stop = np.append(np.flatnonzero(new | ~inside), len(least))
     last = stop[np.searchsorted(stop, first, side="right")] - 1
-    return least[first], doc[first], first - offsets[doc[first]], last - offsets[doc[first]]
+    found = np.empty(len(first), STRETCH)
+    found["key"], found["doc"], found["body"] = least[first], doc[first], hashes.of(first, last + length)
+    found["start"] = first - offsets[doc[first]]
+    found["end"] = last + length - offsets[doc[first]]
+    return found
 
 
 def _packed(bucket: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
@@ -84,8 +90,25 @@ def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
     return (mix(keys) % _U(buckets)).astype(np.int64)
 
 
+def _settled(spans: np.ndarray, doc_buckets: int) -> pa.RecordBatch:
+    """Spans to remove, packed for the buckets of their documents; these have numbers below 0."""
+    return _packed(-1 - _bucket(spans["doc"].astype(_U), doc_buckets), spans)
+
+
+def _as_spans(records: np.ndarray) -> np.ndarray:
+    spans = np.empty(len(records), SPAN)
+    for name in SPAN.names:
+        spans[name] = records[name]
+    return spans
+
+
 def _sampled(length: int, buckets: int):
-    """Arrow function: (doc, text) to packed sample records."""
+    """Arrow function: (doc, text) to packed stretches, one copy of each, and the spans of other copies."""
+    def settle(held):
+        kept, repeated = _least_holders(np.concatenate(held), ("key", "body"))
+        yield _packed(_bucket(kept["key"], buckets), kept)
+        yield _settled(_as_spans(repeated), buckets)
+
     def run(batches: Iterator[pa.RecordBatch]):
         held, count = [], 0
         for batch in batches:
@@ -93,18 +116,16 @@ def _sampled(length: int, buckets: int):
             data, offsets = flat_text(batch.column(1))
             for lo, hi in slices(offsets, SLICE):
                 own = offsets[lo:hi + 1]
-                key, doc, start, _ = _sample_runs(data[own[0]:own[-1]], own - own[0], length)
-                records = np.empty(len(key), SAMPLED)
-                records["key"], records["doc"], records["start"] = key, ids[lo + doc], start
-                held.append(records)
-                count += len(records)
+                part = data[own[0]:own[-1]]
+                found = _stretches(part, own - own[0], length, SubstringHashes(part))
+                found["doc"] = ids[lo + found["doc"]]
+                held.append(found)
+                count += len(found)
                 if count >= FLUSH_RECORDS:
-                    records = np.concatenate(held)
-                    yield _packed(_bucket(records["key"], buckets), records)
+                    yield from settle(held)
                     held, count = [], 0
         if held:
-            records = np.concatenate(held)
-            yield _packed(_bucket(records["key"], buckets), records)
+            yield from settle(held)
     return run
 
 
@@ -122,19 +143,23 @@ def _by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[by
         yield now, held
 
 
-def _shared_samples(doc_buckets: int):
-    """Arrow function: sample buckets to the sample places whose string two documents hold."""
+def _passed_on(bucket: int, held: list[pa.Buffer]) -> pa.RecordBatch:
+    return _packed(np.array([bucket]), np.frombuffer(b"".join(held), np.dtype((np.void, sum(b.size for b in held)))))
+
+
+def _compared_stretches(doc_buckets: int):
+    """Arrow function: stretch buckets to spans of repeated stretches, and places whose suffixes may tie."""
     def run(batches):
-        for _, held in _by_bucket(batches):
-            records = np.concatenate([np.frombuffer(b, SAMPLED) for b in held])
-            records = records[np.argsort(records["key"], kind="stable")]
+        for bucket, held in _by_bucket(batches):
+            if bucket < 0:
+                yield _passed_on(bucket, held)
+                continue
+            records, repeated = _least_holders(np.concatenate([np.frombuffer(b, STRETCH) for b in held]), ("key", "body"))
+            yield _settled(_as_spans(repeated), doc_buckets)
             cut = np.flatnonzero(np.concatenate(([True], records["key"][1:] != records["key"][:-1])))
             low, high = np.minimum.reduceat(records["doc"], cut), np.maximum.reduceat(records["doc"], cut)
-            shared = np.repeat(low < high, np.diff(np.append(cut, len(records))))
-            records = records[shared]
-            spans = np.empty(len(records), SPAN)
-            spans["doc"], spans["start"], spans["end"] = records["doc"], records["start"], records["start"]
-            yield _packed(_bucket(spans["doc"].astype(_U), doc_buckets), spans)
+            open_places = _as_spans(records[np.repeat(low < high, np.diff(np.append(cut, len(records))))])
+            yield _packed(_bucket(open_places["doc"].astype(_U), doc_buckets), open_places)
     return run
 
 
@@ -175,12 +200,11 @@ def _of_documents(ids: np.ndarray, records: np.ndarray) -> tuple[np.ndarray, np.
     return records[at], owner
 
 
-def _least_holders(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per key, the places in the least document that has it, and those in all others."""
-    order = np.lexsort((records["doc"], records["key"]))
-    records = records[order]
+def _least_holders(records: np.ndarray, keys: tuple[str, ...] = ("key",)) -> tuple[np.ndarray, np.ndarray]:
+    """Per key, the places in the least document that has it, and those in all others; both sorted by key."""
+    records = records[np.lexsort((records["doc"], *[records[k] for k in reversed(keys)]))]
     new = np.ones(len(records), dtype=bool)
-    new[1:] = records["key"][1:] != records["key"][:-1]
+    new[1:] = np.any([records[k][1:] != records[k][:-1] for k in keys], axis=0)
     least = records["doc"][np.flatnonzero(new)[np.cumsum(new) - 1]] if len(records) else records["doc"]
     later = records["doc"] > least
     return records[~later], records[later]
@@ -200,17 +224,12 @@ def _joined_spans(records: np.ndarray, length: int) -> np.ndarray:
     return spans
 
 
-def _tied_suffixes(length: int, buckets: int, doc_buckets: int):
-    """Arrow function: documents with shared sample places to suffix records.
-
-    Suffix rows have bucket numbers from 0; spans that the task's own documents
-    already decide follow with numbers below 0.
-    """
+def _tied_suffixes(length: int, buckets: int):
+    """Arrow function: documents with places whose suffixes may tie to packed suffixes, and spans already decided."""
     def settle(held):
         kept, repeated = _least_holders(np.concatenate(held))
         yield _packed(_bucket(kept["key"], buckets), kept)
-        spans = _joined_spans(repeated, length)
-        yield _packed(-1 - _bucket(spans["doc"].astype(_U), doc_buckets), spans)
+        yield _settled(_joined_spans(repeated, length), buckets)
 
     def run(batches):
         held, count = [], 0
@@ -218,17 +237,11 @@ def _tied_suffixes(length: int, buckets: int, doc_buckets: int):
             places, owner = _of_documents(ids, records)
             if not len(places):
                 continue
-            key, doc, first, last = _sample_runs(data, offsets, length)
-            # Runs and places both stand in order of document and start.
-            wide = np.int64(1) << np.int64(32)
-            hit = np.isin(doc * wide + first, owner.astype(np.int64) * wide + places["start"])
-            doc, first, last = doc[hit], first[hit], last[hit]
-            count_each = last - first + 1
-            start = np.repeat(first - np.cumsum(count_each) + count_each, count_each) + np.arange(count_each.sum())
-            of = np.repeat(doc, count_each)
-            at = start + offsets[of]
-            suffixes = np.empty(len(start), SAMPLED)
-            suffixes["key"] = SubstringHashes(data).of(at, at + length)
+            number = places["end"] - places["start"] - length + 1
+            start = ranges(places["start"].astype(np.int64), number)
+            of = np.repeat(owner, number)
+            suffixes = np.empty(len(start), SUFFIX)
+            suffixes["key"] = SubstringHashes(data).of(start + offsets[of], start + offsets[of] + length)
             suffixes["doc"], suffixes["start"] = ids[of], start
             held.append(suffixes)
             count += len(suffixes)
@@ -243,10 +256,12 @@ def _tied_suffixes(length: int, buckets: int, doc_buckets: int):
 def _repeated_suffixes(length: int, doc_buckets: int):
     """Arrow function: suffix buckets to spans held by an earlier document."""
     def run(batches):
-        for _, held in _by_bucket(batches):
-            _, repeated = _least_holders(np.concatenate([np.frombuffer(b, SAMPLED) for b in held]))
-            spans = _joined_spans(repeated, length)
-            yield _packed(_bucket(spans["doc"].astype(_U), doc_buckets), spans)
+        for bucket, held in _by_bucket(batches):
+            if bucket < 0:
+                yield _passed_on(bucket, held)
+                continue
+            _, repeated = _least_holders(np.concatenate([np.frombuffer(b, SUFFIX) for b in held]))
+            yield _settled(_joined_spans(repeated, length), doc_buckets)
     return run
 
 
@@ -295,12 +310,12 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         dealt = texts.mapInArrow(_with_bucket(buckets), _ROWS).union(records.select("bucket", "doc", "text", "records"))
         return dealt.repartition(buckets, "bucket").sortWithinPartitions("bucket", F.col("records").isNull())
 
-    samples = texts.mapInArrow(_sampled(length, buckets), _ROWS)
-    shared = cut_lineage(sorted_buckets(samples).mapInArrow(_shared_samples(buckets), _ROWS), "shared-samples")
-    suffixes = cut_lineage(texts_with(shared).mapInArrow(_tied_suffixes(length, buckets, buckets), _ROWS), "suffixes")
-    repeated = sorted_buckets(suffixes.where("bucket >= 0")).mapInArrow(_repeated_suffixes(length, buckets), _ROWS)
-    decided = suffixes.where("bucket < 0").withColumn("bucket", (-1 - F.col("bucket")).cast("int"))
-    left = texts_with(repeated.union(decided)).mapInArrow(
+    stretches = texts.mapInArrow(_sampled(length, buckets), _ROWS)
+    compared = cut_lineage(sorted_buckets(stretches).mapInArrow(_compared_stretches(buckets), _ROWS), "stretches")
+    suffixes = texts_with(compared.where("bucket >= 0")).mapInArrow(_tied_suffixes(length, buckets), _ROWS)
+    repeated = sorted_buckets(suffixes).mapInArrow(_repeated_suffixes(length, buckets), _ROWS)
+    spans = compared.where("bucket < 0").union(repeated).withColumn("bucket", (-1 - F.col("bucket")).cast("int"))
+    left = texts_with(spans).mapInArrow(
         _without_spans, "doc long, n_bytes long, n_removed long, n_spans long, kept binary")
     return left.withColumnRenamed("doc", id_col)
 
