@@ -10,8 +10,8 @@ built at once:
    stretch. Stretches are dealt to buckets by sample string, and each bucket is
    sorted alone. Equal stretches are settled there: the least document keeps its own.
 2. Only where one sample string has different stretches can single suffixes
-   still tie. One copy of each such stretch is cut into its suffixes, and these go
-   to suffix buckets, which are again sorted one at a time.
+   still tie. One copy of each such stretch goes to a suffix bucket by its sample
+   string. The buckets are again sorted one at a time, suffix by suffix.
 
 Records travel packed, one row per task and bucket, and a task keeps only the
 least document for strings that several of its own documents hold. A passage
@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fxloom.llm.storage import release_shuffles
 from fxloom.llm.tables import read_documents
 from fxloom.llm.text_bytes import SubstringHashes, flat_text, mix, slices
 from fxloom.llm.word_tokens import ranges
@@ -35,6 +36,7 @@ from fxloom.session import cut_lineage, ship_package
 SAMPLE = 16
 BUCKET_BYTES = 16 << 20
 FLUSH_RECORDS = 1_000_000
+HELD_BYTES = 32 << 20
 SLICE = 1 << 20
 _U = np.uint64
 STRETCH = np.dtype([("key", "<u8"), ("body", "<u8"), ("doc", "<i8"), ("start", "<i4"), ("end", "<i4")])
@@ -224,12 +226,24 @@ def _joined_spans(records: np.ndarray, length: int) -> np.ndarray:
     return spans
 
 
-def _tied_suffixes(length: int, buckets: int):
-    """Arrow function: documents with places whose suffixes may tie to packed suffixes, and spans already decided."""
-    def settle(held):
-        kept, repeated = _least_holders(np.concatenate(held))
-        yield _packed(_bucket(kept["key"], buckets), kept)
-        yield _settled(_joined_spans(repeated, length), buckets)
+def _tied_stretches(length: int, buckets: int):
+    """Arrow function: documents with places whose suffixes may tie to the bytes there.
+
+    A packed row holds the number of places, the places, and their bytes in turn.
+    """
+    width = length - SAMPLE + 1
+
+    def settle(spans, bucket, size, texts):
+        order = np.argsort(bucket, kind="stable")
+        spans, bucket = spans[order], bucket[order]
+        data = texts[ranges((np.cumsum(size) - size)[order], size[order])]
+        ends = np.concatenate(([0], np.cumsum(size[order])))
+        cut = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1])))
+        packed = [np.int64(hi - lo).tobytes() + spans[lo:hi].tobytes() + data[ends[lo]:ends[hi]].tobytes()
+                  for lo, hi in zip(cut, np.append(cut[1:], len(bucket)))]
+        n = len(cut)
+        return pa.RecordBatch.from_arrays([pa.array(bucket[cut].astype(np.int32)), pa.nulls(n, pa.int64()), pa.nulls(n, pa.string()),
+                                           pa.array(packed, pa.binary())], ["bucket", "doc", "text", "records"])
 
     def run(batches):
         held, count = [], 0
@@ -237,30 +251,37 @@ def _tied_suffixes(length: int, buckets: int):
             places, owner = _of_documents(ids, records)
             if not len(places):
                 continue
-            number = places["end"] - places["start"] - length + 1
-            start = ranges(places["start"].astype(np.int64), number)
-            of = np.repeat(owner, number)
-            suffixes = np.empty(len(start), SUFFIX)
-            suffixes["key"] = SubstringHashes(data).of(start + offsets[of], start + offsets[of] + length)
-            suffixes["doc"], suffixes["start"] = ids[of], start
-            held.append(suffixes)
-            count += len(suffixes)
-            if count >= FLUSH_RECORDS:
-                yield from settle(held)
+            start, size = places["start"] + offsets[owner], (places["end"] - places["start"]).astype(np.int64)
+            grams = np.append(SubstringHashes(data).windows(SAMPLE), _U(0))
+            key = np.minimum.reduceat(grams, np.column_stack([start, start + width]).ravel())[::2]
+            held.append((places, _bucket(key, buckets), size, data[ranges(start, size)]))
+            count += size.sum()
+            if count >= HELD_BYTES:
+                yield settle(*map(np.concatenate, zip(*held)))
                 held, count = [], 0
         if held:
-            yield from settle(held)
+            yield settle(*map(np.concatenate, zip(*held)))
     return run
 
 
 def _repeated_suffixes(length: int, doc_buckets: int):
     """Arrow function: suffix buckets to spans held by an earlier document."""
     def run(batches):
-        for bucket, held in _by_bucket(batches):
-            if bucket < 0:
-                yield _passed_on(bucket, held)
-                continue
-            _, repeated = _least_holders(np.concatenate([np.frombuffer(b, SUFFIX) for b in held]))
+        for _, held in _by_bucket(batches):
+            suffixes = []
+            for packed in held:
+                n = int(np.frombuffer(packed, np.int64, 1)[0])
+                spans = np.frombuffer(packed, SPAN, n, 8)
+                data = np.frombuffer(packed, np.uint8, offset=8 + n * SPAN.itemsize)
+                size = (spans["end"] - spans["start"]).astype(np.int64)
+                number = size - length + 1
+                within = ranges(np.zeros(n, np.int64), number)
+                at = within + np.repeat(np.cumsum(size) - size, number)
+                own = np.empty(len(at), SUFFIX)
+                own["key"], own["doc"] = SubstringHashes(data).of(at, at + length), np.repeat(spans["doc"], number)
+                own["start"] = within + np.repeat(spans["start"], number)
+                suffixes.append(own)
+            _, repeated = _least_holders(np.concatenate(suffixes))
             yield _settled(_joined_spans(repeated, length), doc_buckets)
     return run
 
@@ -310,10 +331,13 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         dealt = texts.mapInArrow(_with_bucket(buckets), _ROWS).union(records.select("bucket", "doc", "text", "records"))
         return dealt.repartition(buckets, "bucket").sortWithinPartitions("bucket", F.col("records").isNull())
 
-    stretches = texts.mapInArrow(_sampled(length, buckets), _ROWS)
-    compared = cut_lineage(sorted_buckets(stretches).mapInArrow(_compared_stretches(buckets), _ROWS), "stretches")
-    suffixes = texts_with(compared.where("bucket >= 0")).mapInArrow(_tied_suffixes(length, buckets), _ROWS)
-    repeated = sorted_buckets(suffixes).mapInArrow(_repeated_suffixes(length, buckets), _ROWS)
+    compared = cut_lineage(sorted_buckets(texts.mapInArrow(_sampled(length, buckets), _ROWS))
+                           .mapInArrow(_compared_stretches(buckets), _ROWS), "stretches")
+    release_shuffles(spark)
+    tied = texts_with(compared.where("bucket >= 0")).mapInArrow(_tied_stretches(length, buckets), _ROWS)
+    repeated = cut_lineage(sorted_buckets(tied).mapInArrow(_repeated_suffixes(length, buckets), _ROWS), "suffixes")
+    del tied
+    release_shuffles(spark)
     spans = compared.where("bucket < 0").union(repeated).withColumn("bucket", (-1 - F.col("bucket")).cast("int"))
     left = texts_with(spans).mapInArrow(
         _without_spans, "doc long, n_bytes long, n_removed long, n_spans long, kept binary")
