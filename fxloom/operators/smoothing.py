@@ -82,66 +82,61 @@ class Smoothing:
         return max(seeds, default=1)
 
 
-# --- sequential recurrences on Python lists ---------------------------------
+# --- recurrences, run by the compiled exponential mean of pandas -------------
 
-def _ema(x, n, v, c, s):
-    """Seeded EMA: NaN inputs are skipped; the n-th valid input emits the mean of the first n."""
-    a = 2.0 / (n + 1)
-    b = 1.0 - a
-    out = [NAN] * len(x)
-    for k, xv in enumerate(x):
-        if xv != xv:
-            continue
-        c += 1
-        if c < n:
-            s += xv
-        elif c == n:
-            s += xv
-            v = s / n
-            out[k] = v
-        else:
-            v = a * xv + b * v
-            out[k] = v
-    return out, v, c, s
+def _recur(x: np.ndarray, alpha: float, y: float) -> np.ndarray:
+    """y_t = (1 - alpha) * y_(t-1) + alpha * x_t from the entry value ``y``."""
+    return pd.Series(np.concatenate(([y], x))).ewm(alpha=alpha, adjust=False).mean().to_numpy()[1:]
 
 
-def _wilder(x, n, big_n, d, c):
+def _ema(x: np.ndarray, n: int, v: float, c: float, s: float):
+    """Seeded EMA: NaN inputs are skipped; the n-th valid input emits the mean of the first n."""
+    at = np.flatnonzero(~np.isnan(x))
+    out, values = np.full(len(x), NAN), x[at]
+    seed = int(min(max(n - c, 0), len(values)))
+    if seed:
+        s += float(np.cumsum(values[:seed])[-1])
+        if c + seed == n:
+            v = out[at[seed - 1]] = s / n
+    if len(values) > seed:
+        out[at[seed:]] = _recur(values[seed:], 2.0 / (n + 1), v)
+        v = float(out[at[-1]])
+    return out, v, c + len(values), s
+
+
+def _wilder(x: np.ndarray, n: int, big_n: float, d: float, c: float):
     """Weight-normalised Wilder smoothing: N = x + b*N, D = 1 + b*D; N/D from the n-th input."""
-    b = 1.0 - 1.0 / n
-    out_n = [NAN] * len(x)
-    out_d = [NAN] * len(x)
-    for k, xv in enumerate(x):
-        if xv != xv:
-            continue
-        big_n = xv + b * big_n
-        d = 1.0 + b * d
-        c += 1
-        if c >= n:
-            out_n[k] = big_n
-            out_d[k] = d
-    return out_n, out_d, big_n, d, c
+    at = np.flatnonzero(~np.isnan(x))
+    out_n, out_d = np.full(len(x), NAN), np.full(len(x), NAN)
+    if len(at):
+        sums = _recur(x[at], 1.0 / n, big_n / n) * n
+        weights = _recur(np.ones(len(at)), 1.0 / n, d / n) * n
+        shown = c + np.arange(1, len(at) + 1) >= n
+        out_n[at[shown]], out_d[at[shown]] = sums[shown], weights[shown]
+        big_n, d = float(sums[-1]), float(weights[-1])
+    return out_n, out_d, big_n, d, c + len(at)
+
+
+def _last_from_zero(u: np.ndarray, alpha: float) -> float:
+    return float(_recur(u, alpha, 0.0)[-1])
 
 
-def _affine(u, a, b):
-    """Zero-start scan y = a*u + b*y_prev; returns the last y."""
-    y = 0.0
-    for uv in u:
-        y = a * uv + b * y
-    return y
+def _values(s: pd.Series) -> np.ndarray:
+    return s.astype("float64").to_numpy(na_value=np.nan)
 
 
-def _as_list(s: pd.Series) -> list[float]:
-    return s.astype("float64").to_numpy(na_value=np.nan).tolist()
+def _gain_loss(change: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.where(np.isnan(change), NAN, np.maximum(change, 0.0)), np.where(np.isnan(change), NAN, np.maximum(-change, 0.0))
 
 
 class _Kernel:
     def __init__(self, spec: Smoothing):
         self.spec = spec
 
-    def run(self, pdf: pd.DataFrame, st: dict[str, float]) -> tuple[dict[str, list], dict[str, float]]:
+    def run(self, pdf: pd.DataFrame, st: dict[str, float]) -> tuple[dict[str, np.ndarray], dict[str, float]]:
         """Exact sequential scan of one block from entry state ``st``."""
         spec, out, st = self.spec, {}, dict(st)
-        close = _as_list(pdf["close"])
+        close = _values(pdf["close"])
         for n in spec.ema:
             out[f"ema_{n}"], st[f"e{n}_v"], st[f"e{n}_c"], st[f"e{n}_s"] = _ema(
                 close, n, st[f"e{n}_v"], st[f"e{n}_c"], st[f"e{n}_s"])
@@ -149,38 +144,31 @@ class _Kernel:
             f, s, g = spec.macd
             ef, st["mf_v"], st["mf_c"], st["mf_s"] = _ema(close, f, st["mf_v"], st["mf_c"], st["mf_s"])
             es, st["ms_v"], st["ms_c"], st["ms_s"] = _ema(close, s, st["ms_v"], st["ms_c"], st["ms_s"])
-            line = [a - b for a, b in zip(ef, es)]
+            line = ef - es
             sig, st["sg_v"], st["sg_c"], st["sg_s"] = _ema(line, g, st["sg_v"], st["sg_c"], st["sg_s"])
             out[f"macd_{f}_{s}"] = line
             out[f"macd_signal_{f}_{s}"] = sig
-            out[f"macd_hist_{f}_{s}"] = [a - b for a, b in zip(line, sig)]
+            out[f"macd_hist_{f}_{s}"] = line - sig
         if spec.rsi:
             n = spec.rsi
-            dc = _as_list(pdf["dclose"])
-            gain = [NAN if v != v else (v if v > 0 else 0.0) for v in dc]
-            loss = [NAN if v != v else (-v if v < 0 else 0.0) for v in dc]
+            gain, loss = _gain_loss(_values(pdf["dclose"]))
             c0 = st["r_c"]
             gn, dd, st["rg_n"], _, _ = _wilder(gain, n, st["rg_n"], st["r_d"], c0)
             ln, _, st["rl_n"], st["r_d"], st["r_c"] = _wilder(loss, n, st["rl_n"], st["r_d"], c0)
-            rsi = []
-            for a, b, d in zip(gn, ln, dd):
-                if a != a:
-                    rsi.append(NAN)
-                    continue
-                g_, l_ = a / d, b / d
-                rsi.append(100.0 * g_ / (g_ + l_) if g_ + l_ != 0 else NAN)
-            out[f"rsi_{n}"] = rsi
+            up, down = gn / dd, ln / dd
+            moved = up + down
+            out[f"rsi_{n}"] = 100.0 * up / np.where(moved == 0, NAN, moved)
         if spec.atr:
             n = spec.atr
-            tr = _as_list(pdf["true_range"])
+            tr = _values(pdf["true_range"])
             an, ad, st["a_n"], st["a_d"], st["a_c"] = _wilder(tr, n, st["a_n"], st["a_d"], st["a_c"])
-            out[f"atr_{n}"] = [NAN if a != a else a / d for a, d in zip(an, ad)]
+            out[f"atr_{n}"] = an / ad
         return out, st
 
     def transfer(self, pdf: pd.DataFrame) -> dict[str, float]:
         """Zero-start end values of a block past all seeds (the affine terms)."""
         spec, t = self.spec, {}
-        close = _as_list(pdf["close"])
+        close = _values(pdf["close"])
         big = float(1 << 53)
         for n in spec.ema:
             _, t[f"e{n}_v"], _, _ = _ema(close, n, 0.0, big, 0.0)
@@ -189,20 +177,17 @@ class _Kernel:
             ef, t["mf_v"], _, _ = _ema(close, f, 0.0, big, 0.0)
             es, t["ms_v"], _, _ = _ema(close, s, 0.0, big, 0.0)
             a9 = 2.0 / (g + 1)
-            b9 = 1.0 - a9
             bf, bs = 1.0 - 2.0 / (f + 1), 1.0 - 2.0 / (s + 1)
             steps = np.arange(1, len(close) + 1, dtype="float64")
-            t["sg_v"] = _affine([a - b for a, b in zip(ef, es)], a9, b9)
-            t["_sg_cf"] = _affine((bf ** steps).tolist(), a9, b9)
-            t["_sg_cs"] = _affine((bs ** steps).tolist(), a9, b9)
+            t["sg_v"] = _last_from_zero(ef - es, a9)
+            t["_sg_cf"] = _last_from_zero(bf ** steps, a9)
+            t["_sg_cs"] = _last_from_zero(bs ** steps, a9)
         if spec.rsi:
-            dc = _as_list(pdf["dclose"])
-            gain = [v if v > 0 else 0.0 for v in dc]
-            loss = [-v if v < 0 else 0.0 for v in dc]
+            gain, loss = _gain_loss(_values(pdf["dclose"]))
             _, _, t["rg_n"], t["r_d"], _ = _wilder(gain, spec.rsi, 0.0, 0.0, big)
             _, _, t["rl_n"], _, _ = _wilder(loss, spec.rsi, 0.0, 0.0, big)
         if spec.atr:
-            _, _, t["a_n"], t["a_d"], _ = _wilder(_as_list(pdf["true_range"]), spec.atr, 0.0, 0.0, big)
+            _, _, t["a_n"], t["a_d"], _ = _wilder(_values(pdf["true_range"]), spec.atr, 0.0, 0.0, big)
         return t
 
     def step(self, st: dict[str, float], t: dict[str, float], length: int) -> dict[str, float]:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
+import uuid
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,7 +21,8 @@ def dataset_dir(spark: SparkSession, kind: str, source: str) -> str:
     Outputs of different inputs never share a folder, and a rerun on the same
     input reuses it, so overwriting makes reruns idempotent.
     """
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    whole = source if re.match(r"\w+:", source) else os.path.abspath(source)
+    tag = hashlib.sha1(whole.encode()).hexdigest()[:12]
     return os.path.join(store_root(spark), kind, tag)
 
 
@@ -32,15 +35,10 @@ def run_dir(spark: SparkSession, kind: str, source: str) -> str:
     """A folder of its own for one run of a job whose outputs are read back.
 
     Runs are versioned under ``dataset_dir``: a later run never overwrites
-    files an earlier run's DataFrames still read. Names are the version stamp,
-    suffixed when two runs start in the same second.
+    files an earlier run's DataFrames still read. A random part in the name
+    keeps runs apart that start at the same time.
     """
-    base = os.path.join(dataset_dir(spark, kind, source), "runs")
-    stamp = new_version()
-    candidate, n = os.path.join(base, stamp), 1
-    while path_exists(spark, candidate):
-        candidate, n = os.path.join(base, f"{stamp}-{n}"), n + 1
-    return candidate
+    return os.path.join(dataset_dir(spark, kind, source), "runs", f"{new_version()}-{uuid.uuid4().hex[:12]}")
 
 
 TRADE_CSV_SCHEMA = T.StructType([
@@ -73,18 +71,23 @@ def write_parquet_checked(df: DataFrame, path: str, partition_by: tuple[str, ...
     """Write Parquet and confirm the row count by reading the written files back.
 
     The count written is observed during the write itself (no second pass
-    over the input). With dynamic partition overwrite only the partitions
-    present in ``df`` are replaced. Returns the number of rows written.
+    over the input). With ``partition_by``, overwriting replaces only the
+    partitions present in ``df``, whatever the session's settings; they are found
+    again by their values, so ``df`` should be cheap to read twice. Returns the
+    number of rows written.
     """
     obs = Observation("written")
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     writer = observed.write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
     written = int(obs.get["rows"])
-    if mode == "overwrite" and not partition_by:
-        back = df.sparkSession.read.parquet(path).count()
+    if written and mode != "append":
+        stored = df.sparkSession.read.schema(df.schema).parquet(path)
+        if partition_by and mode == "overwrite":
+            stored = stored.join(df.select(*partition_by).distinct(), list(partition_by), "left_semi")
+        back = stored.count()
         if back != written:
             raise OSError(f"wrote {written} rows to {path} but read back {back}")
     return written

@@ -4,16 +4,13 @@ Bars arrive as files in delivery (``bar_id``) order, and late revisions may
 come days after the bar they revise. The stream keeps, per (pair,
 timeframe, t), the complete bar with the lowest ``bar_id``:
 
-* a stateful aggregation (``min_by`` on ``bar_id``) with no watermark, so
-  no delivery is ever too late to be considered;
-* update output mode: each micro-batch emits only the keys it changed;
-* a ``foreachBatch`` sink writes each batch's updates to its own folder,
+* each micro-batch is reduced alone (``min_by`` on ``bar_id``), so the stream
+  keeps no state and no delivery is ever too late;
+* a ``foreachBatch`` sink writes each batch's bars to its own folder,
   overwriting it on replay, so a restart from the checkpoint neither loses
   nor duplicates anything;
 * readers take the lowest ``bar_id`` per key over all written updates, so
   the table does not depend on how the stream was cut into batches.
-
-For very many keys use the RocksDB state store provider.
 """
 
 from __future__ import annotations
@@ -31,7 +28,7 @@ OUT = (*SERIES, "timestamp", *VALUES, "bar_id")
 
 
 def complete_first_bars(stream: DataFrame) -> DataFrame:
-    """Streaming aggregate: lowest-``bar_id`` bar with all four prices, per (pair, timeframe, t)."""
+    """Lowest-``bar_id`` bar with all four prices, per (pair, timeframe, t)."""
     typed = stream.select("bar_id", *SERIES, "t", *[nan_to_null(c).alias(c) for c in VALUES])
     complete = typed.dropna(subset=["open", "high", "low", "close"])
     return complete.groupBy(*SERIES, "t").agg(
@@ -50,9 +47,9 @@ def start_bar_ingest(stream: DataFrame, table: str, checkpoint: str, available_n
     """Run the stream into ``table``; ``available_now`` processes what is there and stops."""
 
     def write_batch(updates: DataFrame, batch_id: int) -> None:
-        updates.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+        complete_first_bars(updates).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
-    writer = (complete_first_bars(stream).writeStream.outputMode("update")
+    writer = (stream.writeStream
               .option("checkpointLocation", checkpoint).foreachBatch(write_batch))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
