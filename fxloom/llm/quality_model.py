@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fxloom.llm.tables import read_corpus_table, read_documents
 from fxloom.llm.text_bytes import flat_text, slices
-from fxloom.llm.training_rows import Adam, held_out, labelled_texts, sigmoid
+from fxloom.llm.training_rows import Adam, held_out, labelled_texts, passes, sigmoid
 from fxloom.llm.word_tokens import ranges
 from fxloom.session import ship_package
 
@@ -63,7 +63,7 @@ def score(model: dict[str, np.ndarray], data: np.ndarray, offsets: np.ndarray) -
     return sigmoid(np.hstack([mean, top]) @ model["out"] + model["out_bias"])
 
 
-def fit(texts: list[str], labels: np.ndarray, epochs: int = 8, seed: int = 3) -> dict[str, np.ndarray]:
+def fit(texts: list[str], labels: np.ndarray, seed: int = 3) -> dict[str, np.ndarray]:
     """Learn filters and weights by gradient descent, on up to TRAINING_CHUNKS random chunks per document."""
     rng = np.random.default_rng(seed)
     model = {"filters": rng.normal(0, 0.3, (WIDTH, 256, FILTERS)).astype(np.float32), "bias": np.zeros(FILTERS, np.float32),
@@ -72,7 +72,7 @@ def fit(texts: list[str], labels: np.ndarray, epochs: int = 8, seed: int = 3) ->
         return model
     coded = [np.frombuffer(t.encode() + bytes(WIDTH), np.uint8) for t in texts]
     adam, size = Adam(model, 0.01), 2 * HALF + WIDTH - 1
-    for _ in range(epochs):
+    for _ in range(passes(len(coded), 48, 8)):
         order = rng.permutation(len(coded))
         for lo in range(0, len(order), 48):
             batch = order[lo:lo + 48]

@@ -70,7 +70,8 @@ def scan_versions(versions: DataFrame, ledger: str, id_col: str, text_col: str,
     that remembers which text (by SHA-256) was scanned under which rule version.
     Only pairs it lacks are scanned, each text once however many rows have it;
     then the findings are joined back to all rows. Null texts are empty. Null and
-    repeated ids are allowed: every row gets the findings of its own text. Other
+    repeated ids are allowed: every row gets the findings of its own text; a row
+    repeated as a whole, id and text, is scanned as often as it stands there. Other
     columns play no part. A scan that dies leaves the ledger as it was.
     """
     spark = versions.sparkSession

@@ -17,12 +17,14 @@ from fxloom.llm.quality_model import scorer
 from fxloom.llm.shingles import word_spans
 from fxloom.llm.tables import read_corpus_table, read_documents
 from fxloom.llm.text_bytes import FOLDED_CODES, SubstringHashes, flat_text, slices
-from fxloom.llm.training_rows import Adam, held_out, labelled_texts, sigmoid
+from fxloom.llm.training_rows import Adam, held_out, labelled_texts, passes, sigmoid
 from fxloom.llm.word_tokens import ranges
 from fxloom.session import ship_package
 
-WORDS, CHARS, DIM, HIDDEN = 1 << 13, 1 << 12, 8, 8
+WORDS, CHARS, DIM, HIDDEN = 1 << 16, 1 << 12, 8, 8
 WINDOW, STRIDE = 32, 24
+WORD_DOCUMENTS = 8
+DECAY = 0.01   # of word and character vectors per step, so that only steady signs of toxicity last
 SLICE = 1 << 20
 THRESHOLD = 0.7
 # Labelled documents that a fit uses at most.
@@ -130,18 +132,26 @@ def _gradients(model, kept, slope, words, chars, count, vectors):
     return grads
 
 
-def fit(texts: list[str], labels: np.ndarray, epochs: int = 7, seed: int = 5) -> dict[str, np.ndarray]:
+def fit(texts: list[str], labels: np.ndarray, seed: int = 5) -> dict[str, np.ndarray]:
     """Learn from whole documents: one is toxic when any of its windows is (a noisy or over windows)."""
     rng = np.random.default_rng(seed)
 
     def normal(scale, *shape):
         return rng.normal(0, scale, shape).astype(np.float32)
 
-    model = {"words": normal(0.1, WORDS, DIM), "chars": normal(0.3, CHARS, DIM), "input": normal(0.4, DIM, 6 * HIDDEN),
+    model = {"words": normal(0.01, WORDS, DIM), "chars": normal(0.02, CHARS, DIM), "input": normal(0.4, DIM, 6 * HIDDEN),
              "input_bias": np.zeros(6 * HIDDEN, np.float32), "state": normal(0.3, 2, HIDDEN, 3 * HIDDEN),
              "attention": normal(0.3, 2 * HIDDEN), "out": normal(0.3, 2 * HIDDEN), "out_bias": np.full(1, -3, np.float32)}
     adam = Adam(model, 0.01)
     coded = [t.encode() for t in texts]
+    # Words of fewer documents than this enter by their characters alone, or the
+    # network would learn documents by heart.
+    known = np.zeros(WORDS, np.int64)
+    for text in coded:
+        known[np.unique(_inputs(np.frombuffer(text, np.uint8), np.array([0, len(text)]))[0])] += 1
+    known = known >= WORD_DOCUMENTS
+    model["words"][~known] = 0
+    epochs = passes(len(coded), 32, 7)
     for _ in range(epochs):
         order = rng.permutation(len(coded))
         for lo in range(0, len(order), 32):
@@ -159,8 +169,12 @@ def fit(texts: list[str], labels: np.ndarray, epochs: int = 7, seed: int = 5) ->
             # Slope of the cross-entropy at a window's output: p for clean documents,
             # and the window's share of the doubt that remains for toxic ones.
             slope = np.where(labels[batch][doc] > 0, -p * (1 - any_toxic[doc]) / any_toxic[doc], p) / len(batch)
-            adam.step(_gradients(model, kept, slope.astype(np.float32), words, chars, count, vectors))
-        adam.rate *= 0.8
+            gradients = _gradients(model, kept, slope.astype(np.float32), words, chars, count, vectors)
+            gradients["words"][~known] = 0
+            adam.step(gradients)
+            for name in ("words", "chars"):
+                model[name] *= 1 - DECAY
+        adam.rate *= 0.2 ** (1 / epochs)
     return model
 
 

@@ -46,5 +46,10 @@ class Adam:
             self.weights[k] -= (scale * self.m[k] / (np.sqrt(self.v[k]) + 1e-8)).astype(np.float32)
 
 
+def passes(rows: int, batch: int, least: int, steps: int = 320) -> int:
+    """Passes over the rows that make about ``steps`` batches, at least ``least``; few rows are read more often."""
+    return max(least, -(-steps * batch // max(rows, 1)))
+
+
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
