@@ -25,7 +25,7 @@ from fxloom.llm.text_bytes import flat_text, slices
 from fxloom.llm.word_tokens import WordTokens, tokenizer_path
 from fxloom.session import cut_lineage, ship_package
 
-SLICE = 8 << 20
+SLICE = 4 << 20
 _PIECES = "id long, piece int, start long, length int, tokens binary, block int, place long"
 
 

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 # A run of marks between a letter or digit and white space is a token boundary for
 # the tokenizer as well, so it can be cut off as a word of its own.
 _CUT_MARKS = r"([\p{L}\p{N}])([.,!?*%$&#|:;]+)(\s|$)"
-MEMORY_WORDS = 500_000
+MEMORY_WORDS = 400_000
 
 
 def tokenizer_path(path: str | None = None) -> str:
