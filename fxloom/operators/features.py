@@ -65,6 +65,32 @@ def to_long(df: DataFrame, features: tuple[str, ...] | list[str], keys: tuple[st
     return df.unpivot(list(keys), list(features), "feature", "value")
 
 
+def quantile_brackets(data: DataFrame, probs: tuple[float, ...], keys: tuple[str, ...], value: str,
+                      accuracy: int) -> DataFrame:
+    """Per ``keys`` the row count ``_n`` and, for each quantile, values ``_lo`` and ``_hi`` around it, from a sketch."""
+    margin = 3.0 / accuracy
+    edges = [min(max(p + side, 0.0), 1.0) for side in (-margin, margin) for p in sorted(probs)]
+    sketch = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.percentile_approx(value, edges, accuracy).alias("_e"))
+    return sketch.select(*keys, "_n", F.slice("_e", 1, len(probs)).alias("_lo"),
+                         F.slice("_e", len(probs) + 1, len(probs)).alias("_hi"))
+
+
+def bracket_counts(data: DataFrame, brackets: DataFrame, keys: tuple[str, ...], value: str, size: int) -> DataFrame:
+    """Rows per distinct value inside the ``size`` brackets, and per gap below each of them.
+
+    ``_slot`` is the number of brackets that end below the value. A gap is one
+    row without a value, which sorts before its slot's values; rows above the
+    last bracket are left out.
+    """
+    v = F.col(value)
+    slot = sum((v > F.col("_hi")[i]).cast("int") for i in range(size))
+    inside = F.lit(False)
+    for i in range(size):
+        inside = inside | ((v >= F.col("_lo")[i]) & (v <= F.col("_hi")[i]))
+    placed = data.join(brackets, list(keys)).withColumn("_slot", slot).filter(F.col("_slot") < size)
+    return placed.groupBy(*keys, "_n", "_slot", F.when(inside, v).alias(value)).agg(F.count(F.lit(1)).alias("_m"))
+
+
 def exact_quantiles(long: DataFrame, probs: tuple[float, ...] = (0.25, 0.5, 0.75),
                     keys: tuple[str, ...] = (*SERIES, "feature"), value: str = "value",
                     accuracy: int = 20_000, cut: bool = True) -> DataFrame:
@@ -75,41 +101,25 @@ def exact_quantiles(long: DataFrame, probs: tuple[float, ...] = (0.25, 0.5, 0.75
     and Spark's ``percentile`` define it). No group is held in one task:
 
     1. One partial aggregation gives n and a Greenwald-Khanna sketch, whose
-       values at p -/+ 3/``accuracy`` bracket the needed order statistics.
-    2. Rows below the bracket are only counted. Rows inside it are reduced to
-       (value, multiplicity), about 6n/``accuracy`` distinct values per group,
+       values at p -/+ 3/``accuracy`` bracket the order statistics of each quantile.
+    2. Rows between the brackets are only counted. Rows inside them are reduced to
+       (value, multiplicity), about 6n/``accuracy`` distinct values per quantile,
        and a running sum of multiplicities gives each value's rank range.
-    3. A group whose bracket misses a needed rank (the sketch's bound not
+    3. A group whose brackets miss a needed rank (the sketch's bound not
        holding) is redone over its whole range, so the result stays exact.
 
     Every step reads the values, so with ``cut`` they are first written once
     to the shared checkpoint folder; pass False when ``long`` already reads
     such a written table.
     """
-    margin = 3.0 / accuracy
-    edges = sorted({min(max(x, 0.0), 1.0) for p in probs for x in (p - margin, p + margin)})
     data = long.select(*keys, value).filter(F.col(value).isNotNull())
     if cut:
         data = cut_lineage(data, "quantile-values")
-    sketch = data.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"), F.min(value).alias("_min"), F.max(value).alias("_max"),
-        F.percentile_approx(value, edges, accuracy).alias("_e"))
-    at = {x: i for i, x in enumerate(edges)}
-    lo = F.least(*[F.col("_e")[at[min(max(p - margin, 0.0), 1.0)]] for p in probs])
-    hi = F.greatest(*[F.col("_e")[at[min(max(p + margin, 0.0), 1.0)]] for p in probs])
-    bounds = materialize(sketch.select(
-        *keys, "_n", F.when(lo <= F.col("_min"), F.lit(None)).otherwise(lo).alias("_lo"),
-        F.when(hi >= F.col("_max"), F.lit(None)).otherwise(hi).alias("_hi")))
-
-    def ranks(b: DataFrame) -> DataFrame:
-        below = F.col("_lo").isNotNull() & (F.col(value) < F.col("_lo"))
-        above = F.col("_hi").isNotNull() & (F.col(value) > F.col("_hi"))
-        # rows below the bracket collapse into one NULL-valued entry per group,
-        # which sorts first, so the running sum starts from their count
-        kept = data.join(b.select(*keys, "_n", "_lo", "_hi"), list(keys)).filter(~above)
-        counts = kept.groupBy(*keys, "_n", F.when(below, F.lit(None)).otherwise(F.col(value)).alias(value)).agg(
-            F.count(F.lit(1)).alias("_m"))
-        upto = Window.partitionBy(*keys).orderBy(F.col(value).asc_nulls_first()).rowsBetween(
+    bounds = materialize(quantile_brackets(data, probs, keys, value, accuracy))
+
+    def ranks(brackets: DataFrame) -> DataFrame:
+        counts = bracket_counts(data, brackets, keys, value, len(probs))
+        upto = Window.partitionBy(*keys).orderBy("_slot", F.col(value).asc_nulls_first()).rowsBetween(
             Window.unboundedPreceding, 0)
         ranked = counts.withColumn("_end", F.sum("_m").over(upto)).withColumn("_start", F.col("_end") - F.col("_m"))
         picks = []
@@ -132,7 +142,9 @@ def exact_quantiles(long: DataFrame, probs: tuple[float, ...] = (0.25, 0.5, 0.75
     q = F.array(*[F.col(f"_v{i}") + F.col(f"_f{i}") * (F.col(f"_w{i}") - F.col(f"_v{i}")) for i in range(len(probs))])
     if missed.isEmpty():
         return good.select(*keys, q.alias("q"))
-    redone = ranks(missed.withColumn("_lo", F.lit(None).cast("double")).withColumn("_hi", F.lit(None).cast("double")))
+    # NaN sorts above every number, so these brackets hold all values.
+    everything = {"_lo": float("-inf"), "_hi": float("nan")}
+    redone = ranks(missed.withColumns({name: F.array_repeat(F.lit(edge), len(probs)) for name, edge in everything.items()}))
     return good.unionByName(redone).select(*keys, q.alias("q"))
 
 

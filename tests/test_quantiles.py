@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from fxloom.operators.features import exact_quantiles
+from fxloom.operators.features import bracket_counts, exact_quantiles, quantile_brackets
 
 PROBS = (0.25, 0.5, 0.75)
 
@@ -35,3 +35,11 @@ def test_matches_numpy_percentiles(spark, values, accuracy):
     for tf, vs in groups.items():
         want = np.percentile(np.array(vs), [p * 100 for p in PROBS], method="linear")
         assert np.allclose(got[tf], want, rtol=1e-12, atol=1e-12), (tf, got[tf], want)
+
+
+def test_few_values_of_a_long_group_are_ranked(spark):
+    data = spark.range(100_000).selectExpr("'EURUSD' AS pair", "rand(3) AS value")
+    brackets = quantile_brackets(data, PROBS, ("pair",), "value", 20_000)
+    counts = bracket_counts(data, brackets, ("pair",), "value", len(PROBS)).toPandas()
+    assert len(counts) < 1000
+    assert 70_000 < counts["_m"].sum() < 80_000

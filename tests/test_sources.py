@@ -36,7 +36,7 @@ def test_fetch_through_a_file_backed_transport(spark, scratch):
 
     req = spark.createDataFrame([Row(request_id=1, pair="EURUSD", timeframe="1hour",
                                      start_date=datetime.date(2024, 1, 1), end_date=datetime.date(2024, 3, 15))])
-    fetched = fetch_windows(request_windows(req), transport, partitions=3)
+    fetched = fetch_windows(request_windows(req), transport, partitions=3, first_wait=0)
     statuses = sorted((str(r.win_start), r.http_status) for r in fetched.collect())
     assert statuses == [("2024-01-01", 200), ("2024-02-01", 200), ("2024-03-03", 503)]
     rows = decode_results(fetched.filter("http_status = 200")).orderBy("t").collect()
@@ -75,3 +75,36 @@ def test_checked_parquet_counts_rows(spark, scratch, small):
     path = os.path.join(tempfile.mkdtemp(prefix="pq-", dir=scratch), "instruments")
     inst = read_table(spark, small, "instruments")
     assert write_parquet_checked(inst, path) == inst.count()
+
+
+def test_decoding_of_unusual_bodies(spark):
+    # made-up response bodies for the test
+    bodies = [
+        (1, '{"results": [5, {"t": 7, "o": 1.5, "h": "2.5"}, null]}'),
+        (2, '{"results": [{"t": 1}]} and more'),
+        (3, '{"results": [{"t": 1, "o": "NaN", "c": 2}]}'),
+        (4, '{"results": [{"t": 1.7e12, "o": 1}]}'),
+        (5, '{"results": [{"t": 1}'), (6, ""), (7, None), (8, '[{"results": [{"t": 1}]}]'), (9, '{"results": {"t": 1}}'),
+    ]
+    got = decode_results(spark.createDataFrame(bodies, "id int, body string")).orderBy("id", "pos").collect()
+    assert [(r.id, r.pos, r.t, r.o, r.h, r.c) for r in got] == [
+        (1, 0, None, None, None, None), (1, 1, 7, 1.5, None, None), (1, 2, None, None, None, None),
+        (3, 0, 1, None, None, 2.0), (4, 0, 1_700_000_000_000, 1.0, None, None)]
+
+
+def test_fetch_tries_failed_windows_again(spark, scratch):
+    # a made-up vendor that is unreachable, then busy, then answers; attempts are counted in files
+    folder = tempfile.mkdtemp(prefix="attempts-", dir=scratch)
+
+    def transport(pair, timeframe, start, end):
+        n = len(os.listdir(folder))
+        open(os.path.join(folder, str(n)), "w").close()
+        if n == 0:
+            raise ConnectionError("unreachable")
+        return (503, None) if n == 1 else (200, "{}")
+
+    req = spark.createDataFrame([Row(request_id=1, pair="EURUSD", timeframe="1hour",
+                                     start_date=datetime.date(2024, 1, 1), end_date=datetime.date(2024, 1, 9))])
+    rows = fetch_windows(request_windows(req), transport, partitions=1, first_wait=0).collect()
+    assert [(r.http_status, r.body) for r in rows] == [(200, "{}")]
+    assert len(os.listdir(folder)) == 3
