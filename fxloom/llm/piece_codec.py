@@ -15,6 +15,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -51,9 +52,14 @@ class PieceCodec:
         for i in range(size):
             if model.is_byte(i):
                 self._byte[int(self.pieces[i][1:-1], 16)] = i   # written as <0x1F>
-        self._byte_of = {int(i): b for b, i in enumerate(self._byte)}
+        spelled = [p.replace(BLANK, " ").encode() for p in self.pieces]
+        for b, i in enumerate(self._byte):
+            spelled[i] = bytes([b])
+        self._spelled = np.frombuffer(b"".join(spelled), np.uint8)
+        self._spelled_size = np.array([len(x) for x in spelled])
         self._length = np.ones(size, dtype=np.int64)
         self._length[plain] = [len(self.pieces[i]) for i in plain]
+        self._halves: dict[str, tuple[str, str]] = {}   # the last two parts of each piece as it is merged
         self._automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
         for i in plain:
             # A piece that merging alone would not give can't appear in any text.
@@ -61,7 +67,7 @@ class PieceCodec:
                 self._automaton.add_word(self.pieces[i], i)
         self._automaton.make_automaton()
         self._pairs, self._apart = np.empty(0, np.int64), np.empty(0, bool)
-        self._known: dict[str, np.ndarray] = {}
+        self._known: dict[str, bytes] = {}
         # No piece joins a letter or digit to one of these marks, so words end before them.
         joined = {b for p in self._id for a, b in zip(p, p[1:]) if a.isalnum()}
         marks = re.escape("".join(m for m in ".,!?*%$&#|:;" if m not in joined))
@@ -81,28 +87,49 @@ class PieceCodec:
             union = parts[best] + parts[best + 1]
             if union not in self._score:
                 break
+            if union == text:
+                self._halves[union] = parts[0], parts[1]
             parts[best:best + 2] = [union]
         return parts
 
+    def _never_join(self, left: str, right: str) -> bool:
+        """Whether merging ``left + right`` alone ends in just these two pieces.
+
+        The merges that made both are undone, the latest first. At each point in
+        between, the parts that touch would have joined if their union scores
+        better than what each of them went into; of equal unions the left one wins.
+        """
+        score, halves = self._score, self._halves
+        left_into = right_into = -np.inf
+        while True:
+            union = score.get(left + right)
+            if union is not None and union > left_into and union >= right_into:
+                return False
+            if right in halves and (left not in halves or score[right] <= score[left]):
+                right_into, right = score[right], halves[right][0]
+            elif left in halves:
+                left_into, left = score[left], halves[left][1]
+            else:
+                return True
+
     def _stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         keys, where = np.unique(left.astype(np.int64) << 32 | right, return_inverse=True)
         new = np.setdiff1d(keys, self._pairs, assume_unique=True)
         if len(new):
-            names = [(self.pieces[k >> 32], self.pieces[k & 0xFFFFFFFF]) for k in new.tolist()]
-            found = np.array([self._merged(a + b) == [a, b] for a, b in names])
+            found = np.array([self._never_join(self.pieces[k >> 32], self.pieces[k & 0xFFFFFFFF]) for k in new.tolist()])
             found |= (new >> 32 == OTHER) | (new & 0xFFFFFFFF == OTHER)
             order = np.argsort(np.concatenate([self._pairs, new]), kind="stable")
             self._pairs = np.concatenate([self._pairs, new])[order]
             self._apart = np.concatenate([self._apart, found])[order]
         return self._apart[np.searchsorted(self._pairs, keys)][where]
 
-    def _encode_words(self, words: list[str]) -> list[np.ndarray]:
-        """Ids of words without a second blank, all read in one pass."""
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids (32-bit) of words without a second blank, all read in one pass."""
         text = " ".join(words)
         size = np.fromiter(map(len, words), np.int64, len(words))
         start = np.cumsum(size + 1) - size - 1
-        hits = np.fromiter(self._automaton.iter(text), dtype=[("end", "<i8"), ("piece", "<i4")])
-        end, piece = hits["end"] + 1, hits["piece"]
+        hits = np.fromiter(chain.from_iterable(self._automaton.iter(text)), np.int64).reshape(-1, 2)
+        end, piece = hits[:, 0] + 1, hits[:, 1].astype(np.int32)
         single = np.zeros(len(text) + 1, dtype=bool)
         single[end[self._length[piece] == 1]] = True
         blank = np.zeros(len(text) + 1, dtype=bool)
@@ -132,13 +159,15 @@ class PieceCodec:
         order = np.lexsort((place, owner))
         ids, place = ids[order], place[order]
         bounds = np.searchsorted(owner[order], np.arange(len(words) + 1))
-        out = [ids[a:b].copy() for a, b in zip(bounds[:-1], bounds[1:])]
+        raw, cuts = ids.astype(np.int32).tobytes(), (4 * bounds).tolist()
+        out = [raw[a:b] for a, b in zip(cuts, cuts[1:])]
         for w in np.unique(owner[order][ids == OTHER]).tolist():
             lo, hi = bounds[w], bounds[w + 1]
-            out[w] = np.concatenate([self._byte[list(text[p - 1].encode())] if i == OTHER else [i] for i, p in zip(ids[lo:hi], place[lo:hi])])
+            spelled = [self._byte[list(text[p - 1].encode())] if i == OTHER else [i] for i, p in zip(ids[lo:hi], place[lo:hi])]
+            out[w] = np.concatenate(spelled).astype(np.int32).tobytes()
         return out
 
-    def _ids_of(self, words: list[str]) -> list[np.ndarray]:
+    def _ids_of(self, words: list[str]) -> list[bytes]:
         plain = [k for k, w in enumerate(words) if BLANK not in w[1:]]
         out: list = [None] * len(words)
         for k, ids in zip(plain, self._encode_words([words[k] for k in plain]) if plain else []):
@@ -147,7 +176,7 @@ class PieceCodec:
             if out[k] is None:
                 # Runs of blanks merge with equal scores, from the left; only plain merging orders them.
                 ids = [[self._id[p]] if p in self._id else self._byte[list(p.encode())] for p in self._merged(w)]
-                out[k] = np.concatenate(ids)
+                out[k] = np.concatenate(ids).astype(np.int32).tobytes()
         return out
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -175,19 +204,23 @@ class PieceCodec:
         new = [w for w in distinct if w not in self._known]
         self._known.update(zip(new, self._ids_of(new)))
         ids = [self._known[w] for w in distinct]
-        size = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.concatenate(ids).astype(np.int32) if ids else np.empty(0, np.int32)
+        size = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat = np.frombuffer(b"".join(ids), np.int32)
         tokens = flat[ranges((np.cumsum(size) - size)[code], size[code])] if len(code) else np.empty(0, np.int32)
         return tokens, np.concatenate(([0], np.cumsum(size[code])))[np.concatenate(([0], np.cumsum(count)))]
 
+    def spell(self, ids: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes of many sequences of ids, given their n+1 offsets, and the n+1 offsets of the texts."""
+        size = self._spelled_size[ids]
+        data = self._spelled[ranges((np.cumsum(self._spelled_size) - self._spelled_size)[ids], size)]
+        ends = np.concatenate(([0], np.cumsum(size)))[at]
+        # Encoding puts one blank before each text that isn't empty.
+        full = np.diff(ends) > 0
+        return np.delete(data, ends[:-1][full]), ends - np.concatenate(([0], np.cumsum(full)))
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of a sequence of ids; bytes that aren't UTF-8 become U+FFFD."""
-        if np.isin(ids, self._byte).any():
-            raw = b"".join(bytes([self._byte_of[i]]) if i in self._byte_of else self.pieces[i].encode() for i in ids.tolist())
-            text = raw.decode(errors="replace")
-        else:
-            text = "".join(map(self.pieces.__getitem__, ids.tolist()))
-        return text.replace(BLANK, " ")[1:]
+        return self.spell(ids, np.array([0, len(ids)]))[0].tobytes().decode(errors="replace")
 
 
 def _codec_path(path: str | None) -> str:
@@ -212,8 +245,10 @@ def encode_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
             for lo, hi in slices(offsets, SLICE):
                 texts = batch.column(1).slice(lo, hi - lo)
                 ids, at = codec.encode(texts)
-                same = [codec.decode(ids[a:b]) == (t.as_py() or "") for a, b, t in zip(at[:-1], at[1:], texts)]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo), pa.ListArray.from_arrays(at.astype(np.int32), ids), pa.array(same)],
+                data, ends = codec.spell(ids, at)
+                decoded = pa.Array.from_buffers(pa.binary(), hi - lo, [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)])
+                same = pc.equal(decoded, texts.fill_null("").cast(pa.binary()))
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(lo, hi - lo), pa.ListArray.from_arrays(at.astype(np.int32), ids), same],
                                                  ["id", "ids", "round_trip"])
 
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
