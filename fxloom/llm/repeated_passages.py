@@ -13,6 +13,10 @@ built at once:
    still tie. One copy of each such stretch goes to a suffix bucket by its sample
    string. The buckets are again sorted one at a time, suffix by suffix.
 
+A sample string in a very common line has a different stretch in nearly every
+document that holds the line. Such a crowded string fills no bucket: its stretches
+are dealt by their whole content, and its suffixes by their own hashes.
+
 Records travel packed, one row per task and bucket, and a task keeps only the
 least document for strings that several of its own documents hold. A passage
 that very many documents share so costs each bucket one record per task.
@@ -38,7 +42,10 @@ BUCKET_BYTES = 16 << 20
 FLUSH_RECORDS = 1_000_000
 HELD_BYTES = 32 << 20
 SLICE = 1 << 20
+# Different stretches of one sample string that may share a bucket.
+CROWD = 1 << 16
 _U = np.uint64
+# Places of crowded sample strings carry their end below 0.
 STRETCH = np.dtype([("key", "<u8"), ("body", "<u8"), ("doc", "<i8"), ("start", "<i4"), ("end", "<i4")])
 SUFFIX = np.dtype([("key", "<u8"), ("doc", "<i8"), ("start", "<i4")])
 SPAN = np.dtype([("doc", "<i8"), ("start", "<i4"), ("end", "<i4")])
@@ -76,16 +83,19 @@ def _stretches(data: np.ndarray, offsets: np.ndarray, length: int, hashes: Subst
     return found
 
 
+def _rows(bucket: np.ndarray, packed: list[bytes]) -> pa.RecordBatch:
+    n = len(bucket)
+    return pa.RecordBatch.from_arrays([pa.array(bucket.astype(np.int32)), pa.nulls(n, pa.int64()), pa.nulls(n, pa.string()),
+                                       pa.array(packed, pa.binary())], ["bucket", "doc", "text", "records"])
+
+
 def _packed(bucket: np.ndarray, records: np.ndarray) -> pa.RecordBatch:
     """One row per bucket with its records as bytes."""
     order = np.argsort(bucket, kind="stable")
     bucket, records = bucket[order], records[order]
     cut = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1]))) if len(bucket) else np.empty(0, np.int64)
     ends = np.append(cut[1:], len(bucket))
-    n = len(cut)
-    return pa.RecordBatch.from_arrays([
-        pa.array(bucket[cut].astype(np.int32)), pa.nulls(n, pa.int64()), pa.nulls(n, pa.string()),
-        pa.array([records[a:b].tobytes() for a, b in zip(cut, ends)], pa.binary())], ["bucket", "doc", "text", "records"])
+    return _rows(bucket[cut], [records[a:b].tobytes() for a, b in zip(cut, ends)])
 
 
 def _bucket(keys: np.ndarray, buckets: int) -> np.ndarray:
@@ -104,15 +114,32 @@ def _as_spans(records: np.ndarray) -> np.ndarray:
     return spans
 
 
-def _sampled(length: int, buckets: int):
-    """Arrow function: (doc, text) to packed stretches, one copy of each, and the spans of other copies."""
-    def settle(held):
+def _groups(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First position and size of each run of equal keys."""
+    cut = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else np.empty(0, np.int64)
+    return cut, np.diff(np.append(cut, len(keys)))
+
+
+def _sampled(length: int, buckets: int, crowd_per_byte: float):
+    """Arrow function: (doc, text) to packed stretches, one copy of each, and the spans of other copies.
+
+    A string with more than its share of different stretches in the bytes at hand is
+    crowded. One of them also goes to the string's own bucket, where stretches from
+    other tasks may lie, so that all are treated alike.
+    """
+    def settle(held, taken):
         kept, repeated = _least_holders(np.concatenate(held), ("key", "body"))
-        yield _packed(_bucket(kept["key"], buckets), kept)
+        cut, size = _groups(kept["key"])
+        crowded = size > max(1, crowd_per_byte * taken)
+        spread = np.repeat(crowded, size)
+        kept["end"][spread] *= -1
+        told = kept[cut[crowded]]
+        bucket = _bucket(np.where(spread, kept["key"] ^ mix(kept["body"]), kept["key"]), buckets)
+        yield _packed(np.concatenate((bucket, _bucket(told["key"], buckets))), np.concatenate((kept, told)))
         yield _settled(_as_spans(repeated), buckets)
 
     def run(batches: Iterator[pa.RecordBatch]):
-        held, count = [], 0
+        held, count, taken = [], 0, 0
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             data, offsets = flat_text(batch.column(1))
@@ -123,11 +150,12 @@ def _sampled(length: int, buckets: int):
                 found["doc"] = ids[lo + found["doc"]]
                 held.append(found)
                 count += len(found)
+                taken += len(part)
                 if count >= FLUSH_RECORDS:
-                    yield from settle(held)
-                    held, count = [], 0
+                    yield from settle(held, taken)
+                    held, count, taken = [], 0, 0
         if held:
-            yield from settle(held)
+            yield from settle(held, taken)
     return run
 
 
@@ -149,18 +177,23 @@ def _passed_on(bucket: int, held: list[pa.Buffer]) -> pa.RecordBatch:
     return _packed(np.array([bucket]), np.frombuffer(b"".join(held), np.dtype((np.void, sum(b.size for b in held)))))
 
 
-def _compared_stretches(doc_buckets: int):
+def _compared_stretches(doc_buckets: int, crowd: int):
     """Arrow function: stretch buckets to spans of repeated stretches, and places whose suffixes may tie."""
     def run(batches):
         for bucket, held in _by_bucket(batches):
             if bucket < 0:
                 yield _passed_on(bucket, held)
                 continue
-            records, repeated = _least_holders(np.concatenate([np.frombuffer(b, STRETCH) for b in held]), ("key", "body"))
+            records = np.concatenate([np.frombuffer(b, STRETCH) for b in held])
+            told = np.unique(records["key"][records["end"] < 0])
+            records["end"] = np.abs(records["end"])
+            records, repeated = _least_holders(records, ("key", "body"))
             yield _settled(_as_spans(repeated), doc_buckets)
-            cut = np.flatnonzero(np.concatenate(([True], records["key"][1:] != records["key"][:-1])))
+            cut, size = _groups(records["key"])
             low, high = np.minimum.reduceat(records["doc"], cut), np.maximum.reduceat(records["doc"], cut)
-            open_places = _as_spans(records[np.repeat(low < high, np.diff(np.append(cut, len(records))))])
+            crowded = np.isin(records["key"][cut], told) | (size > crowd)
+            records["end"][np.repeat(crowded, size)] *= -1
+            open_places = _as_spans(records[np.repeat((low < high) | crowded, size)])
             yield _packed(_bucket(open_places["doc"].astype(_U), doc_buckets), open_places)
     return run
 
@@ -226,13 +259,35 @@ def _joined_spans(records: np.ndarray, length: int) -> np.ndarray:
     return spans
 
 
+def _suffixes(spans: np.ndarray, at: np.ndarray, hashes: SubstringHashes, length: int) -> np.ndarray:
+    """Every string of ``length`` bytes in the spans, which start at ``at`` in the hashed bytes."""
+    number = spans["end"] - spans["start"] - length + 1
+    within = ranges(np.zeros(len(spans), np.int64), number.astype(np.int64))
+    place = within + np.repeat(at, number)
+    found = np.empty(len(place), SUFFIX)
+    found["key"], found["doc"] = hashes.of(place, place + length), np.repeat(spans["doc"], number)
+    found["start"] = within + np.repeat(spans["start"], number)
+    return found
+
+
 def _tied_stretches(length: int, buckets: int):
     """Arrow function: documents with places whose suffixes may tie to the bytes there.
 
     A packed row holds the number of places, the places, and their bytes in turn.
+    Places of crowded strings are cut into suffixes here: of equal ones the least
+    document's goes on, in rows that start with -1 and hold suffixes only.
     """
     width = length - SAMPLE + 1
 
+    def settle_suffixes(held):
+        kept, repeated = _least_holders(np.concatenate(held))
+        bucket = _bucket(kept["key"], buckets)
+        order = np.argsort(bucket, kind="stable")
+        kept, bucket = kept[order], bucket[order]
+        cut, size = _groups(bucket)
+        yield _rows(bucket[cut], [np.int64(-1).tobytes() + kept[lo:lo + n].tobytes() for lo, n in zip(cut, size)])
+        yield _settled(_joined_spans(repeated, length), buckets)
+
     def settle(spans, bucket, size, texts):
         order = np.argsort(bucket, kind="stable")
         spans, bucket = spans[order], bucket[order]
@@ -241,14 +296,23 @@ def _tied_stretches(length: int, buckets: int):
         cut = np.flatnonzero(np.concatenate(([True], bucket[1:] != bucket[:-1])))
         packed = [np.int64(hi - lo).tobytes() + spans[lo:hi].tobytes() + data[ends[lo]:ends[hi]].tobytes()
                   for lo, hi in zip(cut, np.append(cut[1:], len(bucket)))]
-        n = len(cut)
-        return pa.RecordBatch.from_arrays([pa.array(bucket[cut].astype(np.int32)), pa.nulls(n, pa.int64()), pa.nulls(n, pa.string()),
-                                           pa.array(packed, pa.binary())], ["bucket", "doc", "text", "records"])
+        return _rows(bucket[cut], packed)
 
     def run(batches):
-        held, count = [], 0
+        held, count, suffixes, cut_bytes = [], 0, [], 0
         for ids, data, offsets, records in _text_with_records(batches):
             places, owner = _of_documents(ids, records)
+            crowded = places["end"] < 0
+            if crowded.any():
+                found = places[crowded]
+                found["end"] *= -1
+                start = found["start"] + offsets[owner[crowded]]
+                suffixes.append(_suffixes(found, start, SubstringHashes(data), length))
+                cut_bytes += suffixes[-1].nbytes
+                if cut_bytes >= HELD_BYTES:
+                    yield from settle_suffixes(suffixes)
+                    suffixes, cut_bytes = [], 0
+                places, owner = places[~crowded], owner[~crowded]
             if not len(places):
                 continue
             start, size = places["start"] + offsets[owner], (places["end"] - places["start"]).astype(np.int64)
@@ -261,26 +325,28 @@ def _tied_stretches(length: int, buckets: int):
                 held, count = [], 0
         if held:
             yield settle(*map(np.concatenate, zip(*held)))
+        if suffixes:
+            yield from settle_suffixes(suffixes)
     return run
 
 
 def _repeated_suffixes(length: int, doc_buckets: int):
     """Arrow function: suffix buckets to spans held by an earlier document."""
     def run(batches):
-        for _, held in _by_bucket(batches):
+        for bucket, held in _by_bucket(batches):
+            if bucket < 0:
+                yield _passed_on(bucket, held)
+                continue
             suffixes = []
             for packed in held:
                 n = int(np.frombuffer(packed, np.int64, 1)[0])
+                if n < 0:
+                    suffixes.append(np.frombuffer(packed, SUFFIX, offset=8))
+                    continue
                 spans = np.frombuffer(packed, SPAN, n, 8)
                 data = np.frombuffer(packed, np.uint8, offset=8 + n * SPAN.itemsize)
                 size = (spans["end"] - spans["start"]).astype(np.int64)
-                number = size - length + 1
-                within = ranges(np.zeros(n, np.int64), number)
-                at = within + np.repeat(np.cumsum(size) - size, number)
-                own = np.empty(len(at), SUFFIX)
-                own["key"], own["doc"] = SubstringHashes(data).of(at, at + length), np.repeat(spans["doc"], number)
-                own["start"] = within + np.repeat(spans["start"], number)
-                suffixes.append(own)
+                suffixes.append(_suffixes(spans, np.cumsum(size) - size, SubstringHashes(data), length))
             _, repeated = _least_holders(np.concatenate(suffixes))
             yield _settled(_joined_spans(repeated, length), doc_buckets)
     return run
@@ -331,8 +397,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
         dealt = texts.mapInArrow(_with_bucket(buckets), _ROWS).union(records.select("bucket", "doc", "text", "records"))
         return dealt.repartition(buckets, "bucket").sortWithinPartitions("bucket", F.col("records").isNull())
 
-    compared = cut_lineage(sorted_buckets(texts.mapInArrow(_sampled(length, buckets), _ROWS))
-                           .mapInArrow(_compared_stretches(buckets), _ROWS), "stretches")
+    compared = cut_lineage(sorted_buckets(texts.mapInArrow(_sampled(length, buckets, CROWD / max(size, 1)), _ROWS))
+                           .mapInArrow(_compared_stretches(buckets, CROWD), _ROWS), "stretches")
     release_shuffles(spark)
     tied = texts_with(compared.where("bucket >= 0")).mapInArrow(_tied_stretches(length, buckets), _ROWS)
     repeated = cut_lineage(sorted_buckets(tied).mapInArrow(_repeated_suffixes(length, buckets), _ROWS), "suffixes")

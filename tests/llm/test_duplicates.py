@@ -6,6 +6,11 @@ import hashlib
 import re
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
+import pytest
+
+from fxloom.llm import repeated_passages
 from fxloom.llm.exact_duplicates import mark_duplicates
 from fxloom.llm.near_duplicates import near_duplicate_groups
 from fxloom.llm.repeated_passages import remove_repeated_passages
@@ -51,8 +56,12 @@ def test_near_duplicate_groups_match_all_pairs(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {i: (len(s), group[i]) for i, s in sets.items()}
 
 
-def test_passages_match_brute_force(spark):
+@pytest.mark.parametrize("crowd", [repeated_passages.CROWD, 3])
+def test_passages_match_brute_force(spark, monkeypatch, crowd):
+    monkeypatch.setattr(repeated_passages, "CROWD", crowd)
     rows = odd_texts(2)
+    line = "This made-up line stands in very many documents, and each goes on in its own way."
+    rows += [(i, f"{hashlib.sha256(b'%d' % i).hexdigest()} {line} {hashlib.md5(b'%d' % i).hexdigest()}") for i in range(1000, 1060)]
     seen, want = {}, {}
     for i, text in sorted(rows):
         data = (text or "").encode()
@@ -65,3 +74,29 @@ def test_passages_match_brute_force(spark):
     got = remove_repeated_passages(documents(spark, rows)).collect()
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got} == want
     assert sum(w[1] for w in want.values()) > 2000
+
+
+def test_a_common_line_fills_no_bucket():
+    """Stretches and suffixes around a line that all documents share are dealt over the buckets."""
+    line = "This made-up line stands in very many documents, and each goes on in its own way."
+    texts = [f"{hashlib.md5(b'%d' % i).hexdigest()} {line} {hashlib.md5(b'-%d' % i).hexdigest()}" for i in range(3000)]
+    docs = pa.RecordBatch.from_arrays([pa.array(range(3000), pa.int64()), pa.array(texts)], ["doc", "text"])
+    buckets, size = 16, sum(map(len, texts))
+
+    def dealt(made):
+        rows = [r for b in made for r in b.to_pylist()]
+        sizes = defaultdict(int)
+        for r in rows:
+            sizes[r["bucket"]] += len(r["records"])
+        share = [n for b, n in sizes.items() if b >= 0]
+        assert max(share) < 2 * np.mean(share)
+        return rows
+
+    def batch(rows):
+        return pa.RecordBatch.from_pylist(sorted(rows, key=lambda r: r["bucket"]), schema=pa.schema(
+            [("bucket", pa.int32()), ("doc", pa.int64()), ("text", pa.string()), ("records", pa.binary())]))
+
+    sampled = dealt(repeated_passages._sampled(50, buckets, 100 / size)([docs]))
+    places = [r for b in repeated_passages._compared_stretches(1, 100)([batch(sampled)]) for r in b.to_pylist() if r["bucket"] >= 0]
+    with_texts = [r for b in repeated_passages._with_bucket(1)([docs]) for r in b.to_pylist()]
+    dealt(repeated_passages._tied_stretches(50, buckets)([batch(places + with_texts)]))
