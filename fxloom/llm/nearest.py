@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxloom.llm.tables import read_corpus_table
+from fxloom.llm.text_bytes import mix
 from fxloom.session import cut_lineage, ship_package
 
 PROJECTED = 10
@@ -28,6 +29,8 @@ LEAF = 128
 CELL_ROWS = 16_384
 SAMPLE_ROWS = 20_000
 QUERY_BLOCK = 256
+# Queries that one group may hold.
+QUERY_ROWS = 32_768
 
 
 def chi_square_quantile(p: float, degrees: int) -> float:
@@ -72,8 +75,49 @@ def _cell_of(points: np.ndarray, tree: list[tuple[int, float]], depth: int) -> n
     return node - (2 ** depth - 1)
 
 
+def _boxes(tree: list[tuple[int, float]], depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Lowest and highest projection that each cell can hold, per axis."""
+    low, high = np.full((1, PROJECTED), -np.inf), np.full((1, PROJECTED), np.inf)
+    for level in range(depth):
+        low, high = np.repeat(low, 2, axis=0), np.repeat(high, 2, axis=0)
+        for k, (axis, value) in enumerate(tree[2 ** level - 1:2 ** (level + 1) - 1]):
+            high[2 * k, axis] = min(high[2 * k, axis], value)
+            low[2 * k + 1, axis] = max(low[2 * k + 1, axis], value)
+    return low, high
+
+
+def _gaps(point: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """Squared distance of each point to each box."""
+    gap = np.zeros((len(point), len(low)))
+    for d in range(PROJECTED):
+        gap += np.maximum(np.maximum(low[:, d] - point[:, d, None], point[:, d, None] - high[:, d]), 0) ** 2
+    return gap
+
+
+def _within(gap: np.ndarray, length: np.ndarray, reached: np.ndarray, limit: float) -> np.ndarray:
+    """Where the chi-square test leaves room for a score above the one reached."""
+    return gap <= (limit * np.maximum(length - 2 * reached, 0) + 1e-9)[:, None]
+
+
+def in_groups(members: DataFrame, questions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides dealt to groups of bounded size by ``cell``, ``slice`` and ``block``.
+
+    A cell of many vectors, such as one with very many copies, is cut into slices,
+    and the queries that reach it into blocks; every block meets every slice. Both
+    are cut by the random number ``draw``.
+    """
+    sizes = (members.groupBy("cell").agg(F.ceil(F.count("*") / (2 * CELL_ROWS)).alias("slices"))
+             .join(questions.groupBy("cell").agg(F.ceil(F.count("*") / QUERY_ROWS).alias("blocks")), "cell"))
+
+    def dealt(side: DataFrame, own: str, number: str, other: str, others: str) -> DataFrame:
+        return (side.join(F.broadcast(sizes), "cell").withColumn(own, F.pmod("draw", number))
+                .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(others) - 1))).drop("draw", "slices", "blocks"))
+
+    return dealt(members, "slice", "slices", "block", "blocks"), dealt(questions, "block", "blocks", "slice", "slices")
+
+
 class LeafIndex:
-    """The leaves of a kd-tree over the projections of one cell's vectors."""
+    """The leaves of a kd-tree over the projections of one group's vectors."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, projected: np.ndarray, longest: float):
         self._longest = longest
@@ -96,14 +140,12 @@ class LeafIndex:
         self._ids, self._vectors = ids, vectors
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, floor: np.ndarray, k: int, limit: float):
-        """The best ``k`` of this cell for each query, as (query position, id, score).
+        """The best ``k`` of this group for each query, as (query position, id, score).
 
         ``floor`` is a score that each query's k-th neighbour is known to reach.
         """
         point = _project(queries, self._longest, query=True)
-        gap = np.zeros((len(queries), len(self._low)))
-        for d in range(PROJECTED):
-            gap += np.maximum(np.maximum(self._low[:, d] - point[:, d, None], point[:, d, None] - self._high[:, d]), 0) ** 2
+        gap = _gaps(point, self._low, self._high)
         order = np.argsort(gap, axis=1, kind="stable")
         length = self._longest ** 2 + (queries ** 2).sum(axis=1)
         best_id = np.full((len(queries), k), np.iinfo(np.int64).max)
@@ -114,7 +156,7 @@ class LeafIndex:
             leaf = order[:, done:2 * done + 1]
             done = 2 * done + 1
             reached = np.maximum(best[:, -1], floor)
-            near = np.take_along_axis(gap, leaf, 1) <= (limit * np.maximum(length - 2 * reached, 0) + 1e-9)[:, None]
+            near = _within(np.take_along_axis(gap, leaf, 1), length, reached, limit)
             row, col = np.nonzero(near)
             if not len(row):
                 break
@@ -157,7 +199,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, id_col: str = "ve
     A kd-tree fitted on a sample of at most SAMPLE_ROWS projections deals all
     vectors to cells. A query first searches its own cell, which bounds the
     distance of its k-th neighbour, and then the other cells that the chi-square
-    test doesn't exclude.
+    test doesn't exclude. No task holds more than a slice of a cell and a block of
+    queries at once.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -187,11 +230,29 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, id_col: str = "ve
             for batch in batches:
                 if len(batch):
                     cell = _cell_of(_project(_matrix(batch.column(1)), longest, query), tree, depth)
-                    yield pa.RecordBatch.from_arrays([pa.array(cell), *batch.columns], ["cell", "id", "vector"])
+                    # The place in the batch tells rows apart that repeat an id.
+                    draw = mix(batch.column(0).to_numpy().astype(np.uint64) + mix(np.arange(len(batch), dtype=np.uint64)))
+                    yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(draw.astype(np.int64)), *batch.columns],
+                                                     ["cell", "draw", "id", "vector"])
         return run
 
-    in_cells = cut_lineage(base.mapInArrow(celled(False), "cell long, id long, vector array<double>"), "vectors")
-    asked = cut_lineage(asked.mapInArrow(celled(True), "cell long, id long, vector array<double>"), "queries")
+    rows_in_cells = "cell long, draw long, id long, vector array<double>"
+    in_cells = cut_lineage(base.mapInArrow(celled(False), rows_in_cells), "vectors")
+    asked = cut_lineage(asked.mapInArrow(celled(True), rows_in_cells), "queries")
+    low, high = _boxes(tree, depth)
+
+    def reaching(batches: Iterator[pa.RecordBatch]):
+        for batch in batches:
+            for lo in range(0, len(batch), QUERY_BLOCK):
+                part = batch.slice(lo, QUERY_BLOCK)
+                own = _matrix(part.column("vector"))
+                near = _within(_gaps(_project(own, longest, query=True), low, high), longest ** 2 + (own ** 2).sum(axis=1),
+                               part.column("floor").to_numpy(), limit)
+                near[np.arange(len(part)), part.column("home").to_numpy()] = False
+                ends = np.concatenate(([0], np.cumsum(near.sum(axis=1)))).astype(np.int32)
+                cells = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.nonzero(near)[1].astype(np.int64)))
+                yield pa.RecordBatch.from_arrays([cells, *[part.column(c) for c in ("draw", "id", "vector", "floor")]],
+                                                 ["cells", "draw", "id", "vector", "floor"])
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         found = [[], [], []]
@@ -208,7 +269,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, id_col: str = "ve
         return pa.table({n: np.concatenate(x) if x else np.empty(0, t) for n, x, t in zip(("query_id", "id", "score"), found, kinds)})
 
     def searched(questions: DataFrame) -> DataFrame:
-        return in_cells.groupBy("cell").cogroup(questions.groupBy("cell")).applyInArrow(search, "query_id long, id long, score double")
+        members, questions = in_groups(in_cells, questions)
+        group = ("cell", "slice", "block")
+        return members.groupBy(*group).cogroup(questions.groupBy(*group)).applyInArrow(search, "query_id long, id long, score double")
 
     def best(found: DataFrame) -> DataFrame:
         once = found.groupBy("query_id", "id").agg(F.max("score").alias("score"))
@@ -220,10 +283,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, id_col: str = "ve
         found = cut_lineage(found, "own-cell")
         floor = best(found).select(F.col("query_id").alias("id"), F.when(F.size("near") == k, -F.element_at("near", -1)["far"])
                                    .otherwise(float("-inf")).alias("floor"))
-        cells = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(2 ** depth - 1).cast("long")))
-        others = (asked.withColumnRenamed("cell", "home").join(floor, "id", "left").fillna(float("-inf"), ["floor"])
-                  .withColumn("cell", cells).where("cell <> home").select("cell", "id", "vector", "floor"))
-        found = found.union(searched(others))
+        others = asked.withColumnRenamed("cell", "home").join(floor, "id", "left").fillna(float("-inf"), ["floor"])
+        others = cut_lineage(others.mapInArrow(reaching, "cells array<long>, draw long, id long, vector array<double>, floor double"), "reaching")
+        found = found.union(searched(others.withColumn("cell", F.explode("cells")).drop("cells")))
     return best(found).select("query_id", F.posexplode("near").alias("place", "hit")).select(
         "query_id", (F.col("place") + 1).alias("rank"), F.col("hit.id").alias(id_col), (-F.col("hit.far")).alias("score"))
 

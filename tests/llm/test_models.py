@@ -7,8 +7,9 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from fxloom.llm import quality_model, toxicity_model
+from fxloom.llm import nearest, quality_model, toxicity_model
 from fxloom.llm.nearest import nearest_neighbours
 from tests.llm.texts import documents
 
@@ -41,7 +42,10 @@ def test_held_out_texts_are_told_apart(spark, module, column, spoil):
     assert np.mean([(got[i] >= 0.5) == bool(label) for i, label in labels[400:]]) > 0.95
 
 
-def test_neighbours_equal_all_products(spark):
+@pytest.mark.parametrize("cell_rows, query_rows", [(nearest.CELL_ROWS, nearest.QUERY_ROWS), (32, 4)])
+def test_neighbours_equal_all_products(spark, monkeypatch, cell_rows, query_rows):
+    monkeypatch.setattr(nearest, "CELL_ROWS", cell_rows)
+    monkeypatch.setattr(nearest, "QUERY_ROWS", query_rows)
     rng = np.random.default_rng(1)
     vectors = [(i, rng.normal(size=8).astype(np.float32).tolist()) for i in range(400)]
     vectors += [(i, vectors[3][1]) for i in range(400, 440)]
@@ -58,3 +62,14 @@ def test_neighbours_equal_all_products(spark):
         hits += len(set(np.lexsort((np.arange(440), -score))[:20].tolist()) & set(got[q]))
     assert set(got) == set(range(0, 440, 20)) and hits >= 0.9 * 22 * 20
     assert nearest_neighbours(df.limit(0), df).count() == 0
+
+
+def test_copies_and_queries_are_searched_in_bounded_groups(spark, monkeypatch):
+    """One cell of 3,000 equal vectors, asked by 500 queries: small groups in which each pair meets once."""
+    monkeypatch.setattr(nearest, "CELL_ROWS", 100)
+    monkeypatch.setattr(nearest, "QUERY_ROWS", 50)
+    rows = spark.range(3000).select(F.lit(0).cast("long").alias("cell"), F.xxhash64("id").alias("draw"), "id")
+    members, questions = nearest.in_groups(rows, rows.where("id < 500"))
+    sizes = [{tuple(r)[:3]: r["count"] for r in side.groupBy("cell", "slice", "block").count().collect()} for side in (members, questions)]
+    assert max(sizes[0].values()) < 300 and max(sizes[1].values()) < 100
+    assert sum(n * sizes[1].get(group, 0) for group, n in sizes[0].items()) == 3000 * 500
