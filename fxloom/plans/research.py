@@ -23,7 +23,7 @@ from fxloom.plans.datasets import HORIZON, WINDOW, samples
 from fxloom.plans.ingest import bar_rows, payload_rows
 from fxloom.plans.search import MAX_TRIALS, TRIAL_COLUMNS, score_trials, window_features
 from fxloom.session import bounded_broadcast, checkpoint_dir, cut_lineage, materialize
-from fxloom.sources.sinks import dataset_dir, write_parquet_checked
+from fxloom.sources.sinks import dataset_dir, run_dir, write_parquet_checked
 from fxloom.sources.tables import read_table
 
 KEY = (*SERIES, "timestamp")
@@ -81,7 +81,7 @@ def research_run_all_job(spark: SparkSession, root: str) -> DataFrame:
     # checkpoint in the shared folder cuts that plan before the trial fits
     checkpoint_dir(spark)
     search_base = window_features(rows, sorted({int(t["win"]) for t in trials})).checkpoint()
-    maes = score_trials(search_base, trials, f"{base}/model_search")
+    maes = score_trials(search_base, trials, f"{run_dir(spark, 'research', root)}/model_search")
     model_choice = TR.best_by(maes.withColumn("_neg", -F.col("mae")), "_neg").select(
         *SERIES, F.col("trial_id").alias("model_trial_id"), F.col("mae").alias("search_mae"))
 
