@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from fxloom import SERIES
 from fxloom.operators import features as X
 from fxloom.operators import trading as TR
+from fxloom.operators.registry import merge_params
 from fxloom.plans.indicators import indicator_rows
 from fxloom.plans.sql_fragments import (
     POSITIONED_BARS, all_indicators, kept_indicators, labelled as labelled_sql, validation)
 from fxloom.session import bounded_broadcast, cut_lineage, materialize
+from fxloom.sources.sinks import run_dir, write_json_records, write_parquet_checked
 from fxloom.sources.tables import read_table
 
 KEY = (*SERIES, "timestamp")
@@ -68,11 +70,25 @@ def training_set(rows: DataFrame, scaler: DataFrame) -> DataFrame:
     return X.chronological_tail(seqs)
 
 
+def sample_counts(bars: DataFrame, rows: DataFrame, window: int = WINDOW) -> DataFrame:
+    """Training samples per series of ``bars``; 0 for a series too short for one."""
+    none = bars.select(*SERIES, F.lit(0).cast("long").alias("samples")).distinct()
+    counts = rows.filter(F.col("position") >= window).groupBy(*SERIES).agg(F.count(F.lit(1)).alias("samples"))
+    return none.unionByName(counts).groupBy(*SERIES).agg(F.sum("samples").alias("samples"))
+
+
 def build_training_set_job(spark: SparkSession, root: str) -> DataFrame:
-    """Scaled, labelled sequences per series with a validation tail."""
+    """Scaled, labelled sequences per series with a validation tail.
+
+    A run folder keeps the ``scaler`` statistics, which later data must be scaled
+    by, and the ``sample_counts`` of all series, also those without samples.
+    """
     # read by the scaler's passes and by the sequences: a written table
     rows = cut_lineage(labelled(spark, root), "labelled-rows")
-    return training_set(rows, X.scaler_fit(rows)).select(*KEY, "seq", "y_up", "y_dn", "split")
+    path = run_dir(spark, "training_set", root)
+    write_parquet_checked(X.scaler_fit(rows), f"{path}/scaler")
+    write_parquet_checked(sample_counts(read_table(spark, root, "bars"), rows), f"{path}/sample_counts")
+    return training_set(rows, spark.read.parquet(f"{path}/scaler")).select(*KEY, "seq", "y_up", "y_dn", "split")
 
 
 def forecast_error_job(spark: SparkSession, root: str) -> DataFrame:
@@ -122,12 +138,27 @@ def tuning_scores_job(spark: SparkSession, root: str) -> DataFrame:
     return _scores(spark, root).select(*SERIES, "trial_id", "samples", "trades", "score")
 
 
+def merged_record(best: DataFrame, records: DataFrame) -> DataFrame:
+    """One record per series of ``best``: its parameters of earlier stages, then the chosen thresholds and their score."""
+    chosen = {"take_profit": "take_profit", "stop_loss": "stop_loss", "buy_threshold": "buy_threshold",
+              "sell_threshold": "sell_threshold", "sharpe_ratio": "score"}
+    earlier = (merge_params(records, ("indicators", "architecture")).filter(~F.col("param").isin(*chosen))
+               .groupBy(*SERIES).agg(F.map_from_entries(F.collect_list(F.struct("param", "value"))).alias("_earlier")))
+    own = F.create_map(*[x for name, c in chosen.items() for x in (F.lit(name), F.col(c).cast("double"))])
+    none = F.create_map().cast("map<string,double>")
+    return best.join(earlier, list(SERIES), "left").select(
+        *SERIES, F.map_concat(F.coalesce("_earlier", none), own).alias("params"))
+
+
 def search_trading_params_job(spark: SparkSession, root: str) -> DataFrame:
-    """Best threshold trial per series, with its parameters."""
+    """Best threshold trial per series, with its parameters; the merged parameter records go to a run folder."""
     trials = read_table(spark, root, "logic_trials")
     best = TR.best_by(_scores(spark, root).select(*SERIES, "trial_id", "score"), "score")
-    return best.join(bounded_broadcast(trials), "trial_id").select(
-        *SERIES, "trial_id", "score", "take_profit", "stop_loss", "buy_threshold", "sell_threshold")
+    best = cut_lineage(best.join(bounded_broadcast(trials), "trial_id").select(
+        *SERIES, "trial_id", "score", "take_profit", "stop_loss", "buy_threshold", "sell_threshold"), "best-thresholds")
+    write_json_records(merged_record(best, read_table(spark, root, "series_params")),
+                       f"{run_dir(spark, 'trading_params', root)}/params")
+    return best
 
 
 # Reference SQL (DuckDB) for the jobs above.
