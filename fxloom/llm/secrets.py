@@ -30,13 +30,21 @@ class Rule:
         return f"{self.kind}@{self.version}"
 
 
+# A key runs to its END line. If that is missing, header fields and base64 lines after
+# the BEGIN line belong to it, and one short line after long ones or at the text's end.
+# Line breaks may be written as \n, as in JSON.
+_BREAK = r"(?:\s|\\[nr])+"
+PRIVATE_KEY = (
+    r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----(?:(?:(?!-----BEGIN )[\s\S])*?-----END \1PRIVATE KEY-----"
+    rf"|(?:{_BREAK}(?:Proc-Type|DEK-Info): [^\s\\]+)*(?:{_BREAK}[A-Za-z0-9+/]{{32,}}={{0,2}})+(?:{_BREAK}[A-Za-z0-9+/]+={{0,2}}(?=[ \t]*(?:[\r\n]|\\[nr]|\Z)))?"
+    rf"|{_BREAK}[A-Za-z0-9+/]+={{0,2}}\s*\Z|)")
 RULES = (
     Rule("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
          least=12, group=2, flags=re.ASCII | re.IGNORECASE),
     # A run that is too short fails as a whole, so its least length can stand in the pattern.
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY, version=2),
 )
 LEDGER = "blob string, rules array<string>, spans array<struct<kind: string, start: int, end: int>>"
 
