@@ -17,12 +17,11 @@ from pyspark.sql import functions as F
 from fxloom.llm.tables import read_corpus_table, read_documents
 from fxloom.llm.text_bytes import flat_text, slices
 from fxloom.llm.training_rows import Adam, held_out, labelled_texts, passes, sigmoid
-from fxloom.llm.word_tokens import ranges
+from fxloom.llm.word_tokens import WordTokens, ranges
 from fxloom.session import ship_package
 
 WIDTH, FILTERS, HALF = 5, 12, 128
 SLICE = 1 << 19
-TRAINING_CHUNKS = 24
 
 
 def _padded(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -43,15 +42,28 @@ def _responses(filters: np.ndarray, data: np.ndarray) -> np.ndarray:
     return total
 
 
-def score(model: dict[str, np.ndarray], data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Probabilities of label 1 for all documents, from their whole bytes."""
+def _halves(filters: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The filters' largest responses in every half chunk, and the number of half chunks per document."""
+    if len(offsets) == 2 and len(data) > SLICE:
+        padded = np.append(data, np.zeros(WIDTH, np.uint8))
+        pooled = []
+        for lo in range(0, len(data) + 1, SLICE):
+            responses = _responses(filters, padded[lo:lo + SLICE + WIDTH - 1])
+            pooled.append(np.maximum.reduceat(responses[:len(data) + 1 - lo], np.arange(0, min(SLICE, len(data) + 1 - lo), HALF), axis=0))
+        pooled = np.concatenate(pooled)
+        return pooled, np.array([len(pooled)])
     padded, at = _padded(data, offsets)
     half = -(-(np.diff(at) - WIDTH + 1) // HALF)
-    first = np.concatenate(([0], np.cumsum(half)))
     starts = ranges(np.zeros(len(half), np.int64), half) * HALF + np.repeat(at[:-1], half)
-    responses = np.append(_responses(model["filters"], padded), np.full((WIDTH - 1, FILTERS), -1e9, np.float32), axis=0)
+    responses = np.append(_responses(filters, padded), np.full((WIDTH - 1, FILTERS), -1e9, np.float32), axis=0)
     responses[(at[1:, None] - np.arange(1, WIDTH)).ravel()] = -1e9
-    pooled = np.maximum.reduceat(responses, starts, axis=0)
+    return np.maximum.reduceat(responses, starts, axis=0), half
+
+
+def score(model: dict[str, np.ndarray], data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Probabilities of label 1 for all documents, from their whole bytes."""
+    pooled, half = _halves(model["filters"], data, offsets)
+    first = np.concatenate(([0], np.cumsum(half)))
     chunks = pooled.copy()
     inner = np.ones(len(pooled), dtype=bool)
     inner[first[1:] - 1] = False
@@ -63,8 +75,22 @@ def score(model: dict[str, np.ndarray], data: np.ndarray, offsets: np.ndarray) -
     return sigmoid(np.hstack([mean, top]) @ model["out"] + model["out_bias"])
 
 
+def _strongest(filters: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place and value of each filter's largest response in each chunk, some chunks at a time."""
+    places, values = [], []
+    for lo in range(0, len(x), 2048):
+        own = x[lo:lo + 2048]
+        response = filters[0][own[:, :2 * HALF]]
+        for k in range(1, WIDTH):
+            response += filters[k][own[:, k:k + 2 * HALF]]
+        best = response.argmax(axis=1)
+        places.append(best)
+        values.append(np.take_along_axis(response, best[:, None], 1)[:, 0])
+    return np.concatenate(places), np.concatenate(values)
+
+
 def fit(texts: list[str], labels: np.ndarray, seed: int = 3) -> dict[str, np.ndarray]:
-    """Learn filters and weights by gradient descent, on up to TRAINING_CHUNKS random chunks per document."""
+    """Learn filters and weights by gradient descent, on all chunks of the given documents."""
     rng = np.random.default_rng(seed)
     model = {"filters": rng.normal(0, 0.3, (WIDTH, 256, FILTERS)).astype(np.float32), "bias": np.zeros(FILTERS, np.float32),
              "out": rng.normal(0, 0.2, 2 * FILTERS).astype(np.float32), "out_bias": np.zeros(1, np.float32)}
@@ -79,8 +105,6 @@ def fit(texts: list[str], labels: np.ndarray, seed: int = 3) -> dict[str, np.nda
             chunks, owner = [], []
             for row, i in enumerate(batch):
                 starts = np.arange(0, max(len(coded[i]) - WIDTH - HALF, 1), HALF)
-                if len(starts) > TRAINING_CHUNKS:
-                    starts = rng.choice(starts, TRAINING_CHUNKS, replace=False)
                 for s in starts:
                     piece = coded[i][s:s + size]
                     chunks.append(np.pad(piece, (0, size - len(piece))))
@@ -88,11 +112,8 @@ def fit(texts: list[str], labels: np.ndarray, seed: int = 3) -> dict[str, np.nda
             x, owner = np.stack(chunks), np.array(owner)
             first = np.flatnonzero(np.concatenate(([True], owner[1:] != owner[:-1])))
             count = np.diff(np.append(first, len(owner)))
-            response = model["filters"][0][x[:, :2 * HALF]]
-            for k in range(1, WIDTH):
-                response += model["filters"][k][x[:, k:k + 2 * HALF]]
-            best = response.argmax(axis=1)
-            pooled = np.take_along_axis(response, best[:, None], 1)[:, 0] + model["bias"]
+            best, pooled = _strongest(model["filters"], x)
+            pooled = pooled + model["bias"]
             active = np.maximum(pooled, 0)
             mean = np.add.reduceat(active, first, axis=0) / count[:, None]
             top = np.maximum.reduceat(active, first, axis=0)
@@ -112,6 +133,7 @@ def fit(texts: list[str], labels: np.ndarray, seed: int = 3) -> dict[str, np.nda
 def scorer(score_slice, model: dict[str, np.ndarray], size: int):
     """Arrow function: (id, text) to (id, score), a bounded slice of documents at a time."""
     def run(batches: Iterator[pa.RecordBatch]):
+        WordTokens.of.cache_clear()   # a reused worker may still hold a tokenizer and its words
         for batch in batches:
             data, offsets = flat_text(batch.column(1))
             for lo, hi in slices(offsets, size):

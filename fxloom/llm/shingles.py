@@ -8,8 +8,8 @@ from fxloom.llm.text_bytes import FOLDED_CODES, SubstringHashes, mix
 
 _U = np.uint64
 _PLACE = mix(np.arange(11, 11 + 64, dtype=_U)) | _U(1)
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[32, 9, 10, 11, 12, 13]] = True
+SPACE = np.zeros(256, dtype=bool)
+SPACE[[32, 9, 10, 11, 12, 13]] = True
 
 
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -20,7 +20,7 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     n = len(data)
     if n == 0:
         return np.empty(0, np.int64), np.empty(0, np.int64), np.zeros(len(offsets), np.int64)
-    word = ~_SPACE[data]
+    word = ~SPACE[data]
     edge = np.zeros(n + 1, dtype=bool)
     edge[offsets] = True
     starts, ends = word.copy(), word.copy()

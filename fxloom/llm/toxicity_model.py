@@ -14,18 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxloom.llm.quality_model import scorer
-from fxloom.llm.shingles import word_spans
+from fxloom.llm.shingles import SPACE, word_spans
 from fxloom.llm.tables import read_corpus_table, read_documents
 from fxloom.llm.text_bytes import FOLDED_CODES, SubstringHashes, flat_text, slices
 from fxloom.llm.training_rows import Adam, held_out, labelled_texts, passes, sigmoid
-from fxloom.llm.word_tokens import ranges
+from fxloom.llm.word_tokens import WordTokens, ranges
 from fxloom.session import ship_package
 
 WORDS, CHARS, DIM, HIDDEN = 1 << 16, 1 << 12, 8, 8
 WINDOW, STRIDE = 32, 24
 WORD_DOCUMENTS = 8
 DECAY = 0.01   # of word and character vectors per step, so that only steady signs of toxicity last
-SLICE = 1 << 20
+SLICE = 1 << 19
+# Words of more bytes than this are read as several; SLICE is a multiple of it.
+LONGEST = 1 << 12
 THRESHOLD = 0.7
 # Labelled documents that a fit uses at most.
 TOXIC_ROWS, CLEAN_ROWS = 500, 900
@@ -34,6 +36,11 @@ TOXIC_ROWS, CLEAN_ROWS = 500, 900
 def _inputs(data: np.ndarray, offsets: np.ndarray):
     """Word codes, character codes with the first of each word, and the words' offsets per document."""
     start, end, at = word_spans(data, offsets)
+    if len(start) and (end - start).max() > LONGEST:
+        parts = -(-(end - start) // LONGEST)
+        at = np.concatenate(([0], np.cumsum(parts)))[at]
+        start, end = ranges(np.zeros(len(parts), np.int64), parts) * LONGEST + np.repeat(start, parts), np.repeat(end, parts)
+        end = np.minimum(start + LONGEST, end)
     hashes = SubstringHashes(data, FOLDED_CODES)
     words = (hashes.of(start, end) % np.uint64(WORDS)).astype(np.int32)
     count = np.maximum(end - start - 2, 1)
@@ -89,8 +96,32 @@ def _word_vectors(model, words, chars, count):
     return model["words"][words] + np.add.reduceat(model["chars"][chars], starts, axis=0) / count[:, None].astype(np.float32)
 
 
+def _score_long(model: dict[str, np.ndarray], data: np.ndarray) -> float:
+    """The score of one text of any length: its words are read a block at a time, and windows scored once they are full."""
+    worst, waiting, lo = 0.0, np.empty((0, DIM), np.float32), 0
+    while lo < len(data):
+        hi = min(lo + SLICE, len(data))
+        if hi < len(data):
+            spaces = np.flatnonzero(SPACE[data[lo:hi]])
+            hi = lo + int(spaces[-1]) + 1 if len(spaces) else hi
+        words, chars, count, _ = _inputs(data[lo:hi], np.array([0, hi - lo]))
+        waiting = np.concatenate([waiting, _word_vectors(model, words, chars, count)])
+        if hi == len(data):
+            first, length, _ = _windows(np.array([0, len(waiting)]))
+        else:   # the last full window waits, as it may be the text's last
+            first = np.arange(max((len(waiting) - WINDOW) // STRIDE, 0)) * STRIDE
+            length = np.full(len(first), WINDOW)
+        if len(first):
+            worst = max(worst, float(sigmoid(_forward(model, waiting, first, length)).max()))
+            waiting = waiting[first[-1] + STRIDE:]
+        lo = hi
+    return worst
+
+
 def score(model: dict[str, np.ndarray], data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Probabilities of label 1 for all documents, from all their windows; without words it is 0."""
+    if len(offsets) == 2 and len(data) > SLICE:
+        return np.array([_score_long(model, data)])
     words, chars, count, at = _inputs(data, offsets)
     result = np.zeros(len(offsets) - 1)
     if len(words):
@@ -202,6 +233,7 @@ def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     model = fit(*labelled_texts(docs, labels, "toxic", {1: TOXIC_ROWS, 0: CLEAN_ROWS}))
 
     def run(batches):
+        WordTokens.of.cache_clear()   # a reused worker may still hold a tokenizer and its words
         for batch in batches:
             data, offsets = flat_text(batch.column(batch.schema.get_field_index("text")))
             found = [score(model, data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo]) for lo, hi in slices(offsets, SLICE)]

@@ -42,6 +42,19 @@ def test_held_out_texts_are_told_apart(spark, module, column, spoil):
     assert np.mean([(got[i] >= 0.5) == bool(label) for i, label in labels[400:]]) > 0.95
 
 
+@pytest.mark.parametrize("module", [quality_model, toxicity_model])
+def test_long_texts_score_alike_in_blocks(monkeypatch, module):
+    """A text longer than a block, with a word and a run of blanks that are longer still, scores as if read at once."""
+    rng = random.Random(2)
+    words = ["".join(rng.choice("abcdehilm") for _ in range(rng.randint(1, 9))) for _ in range(9000)]
+    words[700], words[701] = "x" * 30_000, " " * 40_000
+    model = module.fit([], np.empty(0, np.float32))   # weights as they start
+    data = np.frombuffer(" ".join(words).encode(), np.uint8)
+    at_once = module.score(model, data, np.array([0, len(data)]))
+    monkeypatch.setattr(module, "SLICE", 1 << 13)
+    assert module.score(model, data, np.array([0, len(data)])) == pytest.approx(at_once, abs=1e-5)
+
+
 @pytest.mark.parametrize("cell_rows, query_rows", [(nearest.CELL_ROWS, nearest.QUERY_ROWS), (32, 4)])
 def test_neighbours_equal_all_products(spark, monkeypatch, cell_rows, query_rows):
     monkeypatch.setattr(nearest, "CELL_ROWS", cell_rows)
