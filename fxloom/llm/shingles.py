@@ -12,15 +12,15 @@ SPACE = np.zeros(256, dtype=bool)
 SPACE[[32, 9, 10, 11, 12, 13]] = True
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end of each document's words, and n+1 offsets of the documents among them.
 
-    Words are runs of bytes other than space and 0x09-0x0D.
+    Words are runs of bytes outside ``between``: space and 0x09-0x0D, unless another set is given.
     """
     n = len(data)
     if n == 0:
         return np.empty(0, np.int64), np.empty(0, np.int64), np.zeros(len(offsets), np.int64)
-    word = ~SPACE[data]
+    word = ~between[data]
     edge = np.zeros(n + 1, dtype=bool)
     edge[offsets] = True
     starts, ends = word.copy(), word.copy()
