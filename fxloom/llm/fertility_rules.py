@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from fxloom.llm.tables import read_documents
 from fxloom.llm.text_bytes import flat_text, mix, slices
 from fxloom.llm.word_tokens import WordTokens, ranges
-from fxloom.session import cut_lineage, ship_package
+from fxloom.session import bounded_broadcast, cut_lineage, ship_package
 
 SLICE = 4 << 20
 SYMBOLS = r"[#*$%&|<>]"
@@ -149,6 +149,8 @@ def judged(measures: DataFrame, fence: float = FENCE) -> DataFrame:
             .withColumn("byte_share", F.col("n_bytes") / F.greatest("n_tokens", F.lit(1))))
     quartiles = rows.where("not base_failed").groupBy("group", "scale").agg(
         *[F.percentile_approx(m, [0.25, 0.5, 0.75]).alias(f"{m}_q") for m in LEAST_SPREAD])
+    # A few classes per language. A join by class would deal a common class to one task.
+    quartiles = bounded_broadcast(cut_lineage(quartiles, "bands"))
     inside = F.lit(True)
     for m, (share, least) in LEAST_SPREAD.items():
         low, middle, high = (F.col(f"{m}_q")[i] for i in range(3))
