@@ -6,6 +6,7 @@ all per-byte work is vectorised over a slice of documents of bounded size.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,6 +16,8 @@ SLICE_BYTES = 1 << 21
 _U = np.uint64
 _BASE = _U(0x9E3779B97F4A7C1B)
 _POWERS: dict[str, np.ndarray] = {}
+# Of the GNU C library; other systems give memory back by themselves or not at all.
+_TRIM = getattr(ctypes.CDLL(None), "malloc_trim", None)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -78,10 +81,17 @@ def flat_text(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def slices(offsets: np.ndarray, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """Ranges of consecutive documents of about ``size`` bytes; a longer document stands alone."""
+    """Ranges of consecutive documents of about ``size`` bytes; a longer document stands alone.
+
+    After each, freed memory goes back to the system. Workers serve many steps and
+    would otherwise keep the most that any of them took.
+    """
     first, n = 0, len(offsets) - 1
     while first < n:
         last = int(np.searchsorted(offsets, offsets[first] + size, side="right")) - 1
         last = min(max(last, first + 1), n)
         yield first, last
         first = last
+        pa.default_memory_pool().release_unused()
+        if _TRIM:
+            _TRIM(0)
