@@ -92,6 +92,11 @@ def block_window(position: str = "position", keys: tuple[str, ...] = SERIES) ->
     return Window.partitionBy(*keys, BLOCK).orderBy(position)
 
 
+def newest_rows(df: DataFrame, n: int, position: str = "position") -> DataFrame:
+    """The last ``n`` rows of each series; needs the series length from ``with_positions``."""
+    return df.filter(F.col(position) >= F.col(SERIES_ROWS) - n)
+
+
 def chronological_split(df: DataFrame, fraction: float = 0.2, position: str = "position",
                         label: str = "split") -> DataFrame:
     """The last ceil(fraction * n) rows of each series are 'validation', the rest 'train'.
