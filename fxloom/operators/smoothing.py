@@ -20,7 +20,7 @@ per block, so its size is the series length divided by the block size.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pandas as pd
@@ -42,13 +42,16 @@ class Smoothing:
     ``ema``: seeded EMAs of close, output ``ema_{n}``. ``macd``: (fast, slow,
     signal), output ``macd_{f}_{s}``, ``macd_signal_{f}_{s}``, ``macd_hist_{f}_{s}``.
     ``rsi``: output ``rsi_{n}`` from column ``dclose``. ``atr``: output
-    ``atr_{n}`` from column ``true_range``.
+    ``atr_{n}`` from column ``true_range``. With ``own``, the names of columns that
+    hold a series' own fast and slow MACD length and RSI length, those lengths
+    count, while the outputs keep the names of the common ones.
     """
 
     ema: tuple[int, ...] = ()
     macd: tuple[int, int, int] | None = None
     rsi: int | None = None
     atr: int | None = None
+    own: tuple[str, str, str] | None = None
     states: tuple[str, ...] = field(init=False, default=())
 
     def __post_init__(self):
@@ -63,6 +66,13 @@ class Smoothing:
             names += ["a_n", "a_d", "a_c"]
         object.__setattr__(self, "states", tuple(names))
 
+    def of(self, row) -> "Smoothing":
+        """The lengths of the series that ``row`` belongs to."""
+        if not self.own:
+            return self
+        fast, slow, rsi = (int(row[c]) for c in self.own)
+        return replace(self, macd=(fast, slow, self.macd[2]), rsi=rsi, own=None)
+
     def outputs(self) -> list[str]:
         cols = [f"ema_{n}" for n in self.ema]
         if self.macd:
@@ -237,7 +247,7 @@ def smooth(df: DataFrame, spec: Smoothing, block_rows: int, position: str = "pos
     # the upstream twice (column pruning makes the two plans differ, so their
     # shuffles cannot be reused) and keeps their (series, block) partitioning.
     df = materialize(df)
-    kernel = _Kernel(spec)
+    own = list(spec.own or ())
     states = list(spec.states)
     extra = ["_sg_cf", "_sg_cs"] if spec.macd else []
     in_cols = [c for c in ("close", "dclose", "true_range") if c in df.columns]
@@ -246,24 +256,25 @@ def smooth(df: DataFrame, spec: Smoothing, block_rows: int, position: str = "pos
     summary_schema = T.StructType(
         [df.schema[k] for k in keys]
         + [T.StructField(BLOCK, T.LongType()), T.StructField("_len", T.LongType())]
+        + [df.schema[c] for c in own]
         + [T.StructField(f"_t_{s}", T.DoubleType()) for s in states + extra])
 
     def summarise(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(position, kind="stable")
-        blk = int(pdf[BLOCK].iloc[0])
+        blk, kernel = int(pdf[BLOCK].iloc[0]), _Kernel(spec.of(pdf.iloc[0]))
         if blk == 0:
             _, t = kernel.run(pdf, _zero(spec))
             t.update({k: 0.0 for k in extra})
         else:
             t = kernel.transfer(pdf)
             t.update({s: 0.0 for s in states if s not in t})
-        row = {k: pdf[k].iloc[0] for k in keys}
+        row = {k: pdf[k].iloc[0] for k in [*keys, *own]}
         row.update({BLOCK: blk, "_len": len(pdf)})
         row.update({f"_t_{s}": float(t[s]) for s in states + extra})
         return pd.DataFrame([row])
 
     has_next = (F.col(BLOCK) + 1) * F.lit(block_rows) < F.col(SERIES_ROWS)
-    summaries = (df.filter(has_next).select(*keys, BLOCK, position, *in_cols)
+    summaries = (df.filter(has_next).select(*keys, BLOCK, position, *in_cols, *own)
                  .groupBy(*keys, BLOCK).applyInPandas(summarise, summary_schema))
 
     # 2. fold per series into entry states of blocks 1..
@@ -273,7 +284,7 @@ def smooth(df: DataFrame, spec: Smoothing, block_rows: int, position: str = "pos
 
     def fold(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(BLOCK)
-        st, rows = _zero(spec), []
+        st, rows, kernel = _zero(spec), [], _Kernel(spec.of(pdf.iloc[0]))
         for rec in pdf.to_dict("records"):
             t = {s: rec[f"_t_{s}"] for s in states + extra}
             if rec[BLOCK] == 0:
@@ -300,10 +311,11 @@ def smooth(df: DataFrame, spec: Smoothing, block_rows: int, position: str = "pos
             st = _zero(spec)
         else:
             st = {s: float(first[f"_c_{s}"]) for s in states}
+        kernel = _Kernel(spec.of(first))
         out, _ = kernel.run(pdf, st)
         res = pdf[base_cols].copy()
-        for c in outputs:
-            res[c] = out[c]
+        for c, made in zip(outputs, kernel.spec.outputs()):
+            res[c] = out[made]
         return res
 
     joined = df.join(carries, [*keys, BLOCK], "left")

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from fxloom import SERIES
 from fxloom.operators import features as X
 from fxloom.operators import trading as TR
+from fxloom.operators import tuned as U
 from fxloom.operators.registry import merge_params
 from fxloom.plans.indicators import indicator_rows
+from fxloom.plans.series import clean_series
 from fxloom.plans.sql_fragments import (
     POSITIONED_BARS, all_indicators, kept_indicators, labelled as labelled_sql, validation)
 from fxloom.session import bounded_broadcast, cut_lineage, materialize
@@ -91,6 +93,30 @@ def build_training_set_job(spark: SparkSession, root: str) -> DataFrame:
     return training_set(rows, spark.read.parquet(f"{path}/scaler")).select(*KEY, "seq", "y_up", "y_dn", "split")
 
 
+def tuned_training_set(clean: DataFrame, lengths: DataFrame, path: str) -> DataFrame:
+    """Scaled, labelled sequences under each series' own lengths, look-back and horizon.
+
+    ``path`` receives the ``scaler`` statistics and the ``sample_counts`` of all
+    series, 0 for those that have no lengths or are too short for them.
+    """
+    spark = clean.sparkSession
+    rows = cut_lineage(U.labelled_by_own_horizon(U.tuned_indicators(clean, lengths)), "tuned-rows")
+    write_parquet_checked(X.scaler_fit(rows, U.FEATURES), f"{path}/scaler")
+    none = clean.select(*SERIES, F.lit(0).cast("long").alias("samples")).distinct()
+    counts = rows.groupBy(*SERIES).agg(F.count_if(F.col("position") >= F.col("win")).alias("samples"))
+    write_parquet_checked(none.unionByName(counts).groupBy(*SERIES).agg(F.max("samples").alias("samples")), f"{path}/sample_counts")
+    scaler = spark.read.schema("pair string, timeframe string, feature string, center double, scale double").parquet(f"{path}/scaler")
+    scaled = cut_lineage(X.scale_features(rows, scaler, U.FEATURES, "_x"), "tuned-vectors")
+    return X.chronological_tail(U.own_sequences(scaled, "_x")).withColumn("features", U.feature_names())
+
+
+def tuned_training_set_job(spark: SparkSession, root: str) -> DataFrame:
+    """Training sequences of every series that has a complete parameter record, by its own lengths."""
+    lengths = U.series_lengths(read_table(spark, root, "series_params"))
+    return tuned_training_set(clean_series(spark, root), lengths, run_dir(spark, "tuned_training_set", root)).select(
+        *KEY, "features", "seq", "y_up", "y_dn", "split")
+
+
 def forecast_error_job(spark: SparkSession, root: str) -> DataFrame:
     """Validation MAE of the baseline forecaster against the training targets."""
     val = samples(labelled(spark, root)).filter(F.col("split") == "validation")
