@@ -48,6 +48,19 @@ def version_retention(runs: DataFrame, keys: tuple[str, ...] = ("artifact", *SER
             .drop("_top"))
 
 
+def champion_retention(runs: DataFrame, registry: DataFrame) -> DataFrame:
+    """``version_retention`` that also keeps the versions the champion ``registry`` points to.
+
+    ``champion`` marks every artifact of a series with the version of its registered
+    run. Expiring a version never takes a part of a model that is in use.
+    """
+    in_use = registry.select(*SERIES, "run_id").join(runs.select(*SERIES, "run_id", "version"), [*SERIES, "run_id"]).select(
+        *SERIES, F.col("version").alias("_in_use")).distinct()
+    champion = F.coalesce(F.col("version") == F.col("_in_use"), F.lit(False))
+    return (version_retention(runs).join(in_use, list(SERIES), "left").withColumn("champion", champion)
+            .withColumn("action", F.when(champion, "keep").otherwise(F.col("action"))).drop("_in_use"))
+
+
 def metric_sharpe(metrics: str = "metrics"):
     """Sharpe ratio of a metrics record: the numeric key ``sharpe_ratio``, else NULL."""
     return json_numbers(metrics)["sharpe_ratio"]

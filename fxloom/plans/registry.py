@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from fxloom import SERIES
 from fxloom.operators import registry as R
-from fxloom.sources.sinks import dataset_dir, new_version, write_parquet_checked
+from fxloom.session import cut_lineage
+from fxloom.sources.sinks import dataset_dir, new_version, run_dir, write_parquet_checked
 from fxloom.sources.tables import read_table
 
+VERSION_KEY = ("artifact", *SERIES, "version")
 # Artifacts that travel with a promoted run.
 PROMOTED_ARTIFACTS = ("forecaster", "filter", "metrics")
 
@@ -19,17 +21,53 @@ def merge_params_job(spark: SparkSession, root: str) -> DataFrame:
     return R.merge_params(read_table(spark, root, "series_params"))
 
 
-def expire_versions_job(spark: SparkSession, root: str) -> DataFrame:
-    """Keep or expire every 14-digit artifact version; the decisions are stored as a retention manifest.
+def store_versions(runs: DataFrame, path: str) -> None:
+    """Each artifact version of every series in a folder of its own, under a new ``path``."""
+    named = runs.select("run_id", "slot", "created_at", "metrics", *[F.col(c).alias(f"_{c}") for c in VERSION_KEY])
+    named.repartition(*[f"_{c}" for c in VERSION_KEY]).write.mode("errorifexists").partitionBy(*[f"_{c}" for c in VERSION_KEY]).parquet(path)
+
 
-    Readers of the artifact store skip versions the manifest expires; the
-    manifest is rewritten whole on every run, so reruns are idempotent.
+def delete_expired(decided: DataFrame, path: str) -> int:
+    """Delete the folders of versions with action 'expire' that ``store_versions`` made at ``path`` in this run.
+
+    Folders are taken from the stored files themselves, one at a time; all others
+    stay untouched. Returns the number of folders deleted.
     """
+    spark = decided.sparkSession
+    stored = spark.read.schema(", ".join(["run_id long", *[f"_{c} string" for c in VERSION_KEY]])).parquet(path)
+    folder = F.regexp_replace("_metadata.file_path", "/[^/]+$", "")
+    stored = stored.select(*[F.col(f"_{c}").alias(c) for c in VERSION_KEY], folder.alias("folder")).distinct()
+    expired = stored.join(decided.filter(F.col("action") == "expire"), list(VERSION_KEY), "left_semi").select("folder")
+    jvm, deleted = spark.sparkContext._jvm, 0
+    for (name,) in cut_lineage(expired, "expired-folders").toLocalIterator():
+        target = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(name))
+        target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+        deleted += 1
+    return deleted
+
+
+def retained(spark: SparkSession, root: str, runs: DataFrame, decided: DataFrame) -> DataFrame:
+    """Store all versions of this run, delete those that ``decided`` expires, and keep the decisions beside them."""
+    path = run_dir(spark, "retention", root)
+    store_versions(runs, f"{path}/versions")
+    write_parquet_checked(decided, f"{path}/decisions")
+    stored = spark.read.schema(decided.schema).parquet(f"{path}/decisions")
+    delete_expired(stored, f"{path}/versions")
+    return stored
+
+
+def expire_versions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Keep or expire every 14-digit artifact version; only kept ones, and versions of other forms, stay stored."""
+    runs = read_table(spark, root, "model_runs")
+    return retained(spark, root, runs, R.version_retention(runs).select("run_id", "artifact", *SERIES, "version", "action"))
+
+
+def version_retention_registry_job(spark: SparkSession, root: str) -> DataFrame:
+    """The same, but a version that the champion registry points to never expires."""
     runs = read_table(spark, root, "model_runs")
-    decided = R.version_retention(runs).select("run_id", "artifact", *SERIES, "version", "action")
-    path = dataset_dir(spark, "retention", root)
-    write_parquet_checked(decided, path)
-    return spark.read.parquet(path).select("run_id", "artifact", *SERIES, "version", "action")
+    registry = R.upsert_champions(R.current_champions(runs), R.promotion_decisions(runs))
+    decided = R.champion_retention(runs, registry).select("run_id", "artifact", *SERIES, "version", "champion", "action")
+    return retained(spark, root, runs, decided)
 
 
 def promote_champions_job(spark: SparkSession, root: str) -> DataFrame:
@@ -125,3 +163,17 @@ SELECT pair, timeframe, run_id, 'promoted' AS source FROM win
 UNION ALL
 SELECT c.pair, c.timeframe, c.run_id, 'kept' AS source FROM champ c
 WHERE NOT EXISTS (SELECT 1 FROM win w WHERE w.pair = c.pair AND w.timeframe = c.timeframe)"""
+
+
+VERSION_RETENTION_REGISTRY_SQL = _NEWEST + """,
+champ AS (SELECT pair, timeframe, run_id FROM newest WHERE slot = 'production'),
+win AS (SELECT pair, timeframe, challenger_run_id AS run_id FROM decisions WHERE promoted),
+registry AS (SELECT * FROM win UNION ALL SELECT c.* FROM champ c ANTI JOIN win w USING (pair, timeframe)),
+in_use AS (SELECT DISTINCT g.pair, g.timeframe, r.version FROM registry g JOIN model_runs r USING (pair, timeframe, run_id)),
+s AS (SELECT r.*, r.version IS NOT DISTINCT FROM u.version AS champion,
+             r.version = max(r.version) OVER (PARTITION BY artifact, r.pair, r.timeframe) AS newest
+      FROM model_runs r LEFT JOIN in_use u USING (pair, timeframe)
+      WHERE regexp_full_match(r.version, '[0-9]{14}'))
+SELECT run_id, artifact, pair, timeframe, version, champion,
+       CASE WHEN champion OR newest THEN 'keep' ELSE 'expire' END AS action
+FROM s"""

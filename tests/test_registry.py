@@ -80,3 +80,22 @@ def test_merge_params_later_stage_wins(spark):
     got = {r.param: (r.value, r.stage) for r in R.merge_params(records).collect()}
     assert got == {"sma_len": (40.0, "architecture"), "rsi_len": (14.0, "indicators"),
                    "win": (25.0, "trading"), "take_profit": (1.2, "trading")}
+
+
+def test_only_expired_versions_made_in_the_run_are_deleted(spark, tmp_path):
+    """An old version in use, an odd name and a folder of an earlier run stay."""
+    from fxloom.plans.registry import delete_expired, store_versions
+
+    rows = [(i, "forecaster", "EURUSD", "1hour", v, "candidate", None, None) for i, v in enumerate(
+        ["20240101000000", "20240102000000", "20240103000000", "best", "20240102000000"])]
+    runs = spark.createDataFrame(rows, "run_id long, artifact string, pair string, timeframe string, version string, slot string, "
+                                       "created_at timestamp, metrics string")
+    registry = spark.createDataFrame([("EURUSD", "1hour", 0, "kept")], "pair string, timeframe string, run_id long, source string")
+    decided = R.champion_retention(runs, registry)
+    assert {r.run_id: (r.champion, r.action) for r in decided.collect()} == {
+        0: (True, "keep"), 1: (False, "expire"), 2: (False, "keep"), 4: (False, "expire")}
+    store_versions(runs, str(tmp_path / "before"))
+    store_versions(runs, str(tmp_path / "now"))
+    assert delete_expired(decided, str(tmp_path / "now")) == 1
+    left = [sorted(r.run_id for r in spark.read.parquet(str(tmp_path / name)).select("run_id").collect()) for name in ("before", "now")]
+    assert left == [[0, 1, 2, 3, 4], [0, 2, 3]]
