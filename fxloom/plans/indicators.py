@@ -11,6 +11,7 @@ from fxloom.operators.features import add_forward_move
 from fxloom.plans.series import clean_series
 from fxloom.plans.sql_fragments import (
     POSITIONED_BARS, all_indicators, kept_indicators, recursive_indicators, window_indicators)
+from fxloom.sources.sinks import run_dir, write_parquet_checked
 
 KEY = (*SERIES, "timestamp")
 
@@ -63,8 +64,11 @@ def indicator_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_indicators_job(spark: SparkSession, root: str) -> DataFrame:
-    """All eight indicators on every series, warm-up rows dropped."""
-    return indicator_rows(spark, root).select(*KEY, *VALUES, *I.DEFAULT_PARAMS.names())
+    """All eight indicators on every series; a run folder reports the warm-up rows dropped per series."""
+    clean = clean_series(spark, root).select(*KEY, *VALUES)
+    rows = I.build_indicators(clean)
+    write_parquet_checked(I.warmup_report(clean, rows), f"{run_dir(spark, 'indicators', root)}/warmup")
+    return rows.select(*KEY, *VALUES, *I.DEFAULT_PARAMS.names())
 
 
 def warmup_report_job(spark: SparkSession, root: str) -> DataFrame:

@@ -108,3 +108,10 @@ def test_fetch_tries_failed_windows_again(spark, scratch):
     rows = fetch_windows(request_windows(req), transport, partitions=1, first_wait=0).collect()
     assert [(r.http_status, r.body) for r in rows] == [(200, "{}")]
     assert len(os.listdir(folder)) == 3
+
+
+def test_a_body_with_more_after_its_object_gives_no_rows(spark):
+    """Bodies are made up; the first is whole, the others have a key or a second object behind it."""
+    whole = '{"results":[{"t":1,"o":1.0,"h":1.0,"l":1.0,"c":1.0,"v":2}]}'
+    rows = spark.createDataFrame([(0, whole), (1, whole + ',"x":1'), (2, whole + "," + whole), (3, whole + "}")], "response_id long, body string")
+    assert [r.response_id for r in decode_results(rows).collect()] == [0]
