@@ -139,7 +139,7 @@ def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rule
     they are.
     """
     found = (scan_versions(docs, fresh_ledger(docs.sparkSession), id_col, text_col, rules)
-             .where(F.size("spans") > 0).select(F.col("blob").alias("found_blob"), "spans").dropDuplicates(["found_blob"]))
+             .where(F.size("spans") > 0).select(F.col("blob").alias("found_blob"), F.col("spans").alias("found_spans")).dropDuplicates(["found_blob"]))
     done = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
     text = F.col(text_col)
 
@@ -149,7 +149,7 @@ def redact(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rule
         return (F.when(span["start"] >= so_far["end"], F.struct(new.alias("text"), span["end"].alias("end")))
                 .otherwise(F.struct(so_far["text"].alias("text"), F.greatest(so_far["end"], span["end"]).alias("end"))))
 
-    clean = F.aggregate("spans", done, replaced, lambda r: F.concat(r["text"], F.substring(text, r["end"] + 1, 2 ** 31 - 1)))
+    clean = F.aggregate("found_spans", done, replaced, lambda r: F.concat(r["text"], F.substring(text, r["end"] + 1, 2 ** 31 - 1)))
     joined_docs = docs.join(found, F.sha2(F.coalesce(text.cast("string"), F.lit("")), 256) == F.col("found_blob"), "left")
     result = joined_docs.withColumn(text_col, F.when(F.col("found_blob").isNotNull(), clean).otherwise(text))
     if "n_chars" in docs.columns:
