@@ -27,7 +27,11 @@ def toxicity(spark: SparkSession, docs: DataFrame, tables_root: str) -> DataFram
 
 def exact_duplicates(spark: SparkSession, docs: DataFrame, tables_root: str) -> DataFrame:
     """Keep one document of each text."""
-    return mark_duplicates(docs).where("kept").select(*docs.columns)
+    # Other columns travel as one, since marking replaces those that have its own columns' names.
+    others = [c for c in docs.columns if c not in ("doc_id", "text")]
+    packed = docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *others).alias("others"))
+    kept = mark_duplicates(packed).where("kept")
+    return kept.select(*[F.col("others").getField(c).alias(c) if c in others else c for c in docs.columns])
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_root: str) -> DataFrame:
