@@ -245,16 +245,18 @@ SELECT pair, timeframe, count(*) AS samples,
        avg((abs(up_pred - y_up) + abs(dn_pred - y_dn)) / 2) AS mae
 FROM val GROUP BY ALL"""
 
-SIGNAL_FLAGS_SQL = ("WITH RECURSIVE " + POSITIONED_BARS + "," + all_indicators() + "," + kept_indicators() + """,
+FORECASTS_SQL = "WITH RECURSIVE " + POSITIONED_BARS + "," + all_indicators() + "," + kept_indicators() + """,
 pred AS (
   SELECT *, CASE WHEN pair LIKE '%JPY' THEN 0.01 ELSE 0.0001 END AS tick FROM kept),
 z AS (SELECT *, ((sma_50 - close) / tick) / 37.0 AS z FROM pred),
 p AS (SELECT *, greatest(z, 0) AS up_pred, greatest(-z, 0) AS dn_pred, abs(z) / (abs(z) + 0.81373) AS filter_prob
-      FROM z)
+      FROM z)"""
+
+SIGNAL_FLAGS_SQL = FORECASTS_SQL + """
 SELECT pair, timeframe, timestamp, up_pred, dn_pred, filter_prob,
        up_pred > 0.61371 AS is_buy, dn_pred > 0.71371 AS is_sell,
        up_pred > 0.61371 AND filter_prob > 0.5 AS gated_buy, dn_pred > 0.71371 AND filter_prob > 0.5 AS gated_sell
-FROM p""")
+FROM p"""
 
 _PAYOFFS = """,
 pay AS (

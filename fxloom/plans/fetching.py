@@ -14,18 +14,23 @@ WINDOW_KEY = ["request_id", "win_start"]
 PRICES = ("open", "high", "low", "close")
 
 
+def fetched_windows(windows: DataFrame, responses: DataFrame) -> DataFrame:
+    """``windows`` with the response that decided each: outcome, attempts, http_status and body, a fetched one's only."""
+    answered = windows.join(V.deciding_responses(responses), WINDOW_KEY, "left")
+    fetched = F.coalesce((F.col("http_status") == 200) & V.body_is_object("body"), F.lit(False))
+    outcome = F.when(F.col("attempts").isNull(), "unanswered").when(fetched, "fetched").otherwise("failed")
+    return (answered.withColumn("outcome", outcome).withColumn("attempts", F.coalesce("attempts", F.lit(0)))
+            .withColumn("body", F.when(F.col("outcome") == "fetched", F.col("body"))))
+
+
 def vendor_fetch_job(spark: SparkSession, root: str) -> DataFrame:
     """Every request window with the response that decided it, replayed from the recorded responses."""
     windows = V.request_windows(read_table(spark, root, "ingest_requests")).select("request_id", "win_start", "win_end")
-    answered = windows.join(V.deciding_responses(read_table(spark, root, "fetch_responses")), WINDOW_KEY, "left")
-    fetched = F.coalesce((F.col("http_status") == 200) & V.body_is_object("body"), F.lit(False))
-    outcome = F.when(F.col("attempts").isNull(), "unanswered").when(fetched, "fetched").otherwise("failed")
-    result = answered.withColumn("outcome", outcome)
+    result = fetched_windows(windows, read_table(spark, root, "fetch_responses"))
     failed = (result.filter("outcome = 'failed'").groupBy("request_id")
               .agg(F.count(F.lit(1)).alias("failed_windows")))
     return result.join(failed, "request_id", "left").select(
-        *WINDOW_KEY, "win_end", "outcome", F.coalesce("attempts", F.lit(0)).alias("attempts"), "http_status",
-        F.when(F.col("outcome") == "fetched", F.col("body")).alias("body"),
+        *WINDOW_KEY, "win_end", "outcome", "attempts", "http_status", "body",
         F.coalesce("failed_windows", F.lit(0)).cast("long").alias("failed_windows"))
 
 
