@@ -147,3 +147,10 @@ def test_constant_prices_leave_rsi_undefined(spark):
     pdf = add_indicators(positioned(bars_frame(spark, {("EURUSD", "1day"): flat}))).toPandas()
     assert pdf["rsi_14"].isna().all()
     assert pdf["stoch_k_14"].dropna().between(0, 100).all()
+
+
+def test_a_long_series_is_smoothed_in_many_blocks(spark):
+    """What a Python worker holds at once doesn't grow with the length of a series."""
+    df = positioned(bars_frame(spark, {("EURUSD", "1minute"): random_walk(60_000, seed=5)}))
+    rows = [r["count"] for r in add_indicators(df, which=frozenset({"atr"})).groupBy("_block").count().collect()]
+    assert sum(rows) == 60_000 and max(rows) <= 25_000
