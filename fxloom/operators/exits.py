@@ -15,10 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fxloom import SERIES
-from fxloom.operators.positions import BLOCK, HALO, SERIES_ROWS, with_blocks
+from fxloom.operators.positions import BLOCK, DEFAULT_BLOCK_ROWS, HALO, SERIES_ROWS, with_blocks
 from fxloom.session import cut_lineage, ship_package
 
-BLOCK_ROWS = 100_000
 EXIT_SCHEMA = ("pair string, timeframe string, _block long, position long, timestamp timestamp_ntz, side string, "
                "exit_position long, exit_timestamp timestamp_ntz, exit_reason string, gain double")
 
@@ -72,7 +71,7 @@ def entries(position: np.ndarray, exits: np.ndarray, free: int) -> list[int]:
     return taken
 
 
-def single_positions(rows: DataFrame, target: float, stop: float, horizon: int = 20, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def single_positions(rows: DataFrame, target: float, stop: float, horizon: int = 20, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """Closed positions of each series from rows with a ``side`` ('buy', 'sell' or NULL), prices and ATR.
 
     A signal opens a position at its close unless one is open; the row that closes
