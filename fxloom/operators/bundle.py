@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from fxloom import SERIES
 from fxloom.operators import features as X
 from fxloom.operators import models as M
-from fxloom.session import cut_lineage
+from fxloom.session import bounded_broadcast, cut_lineage
 from fxloom.sources.sinks import read_json_records, write_json_records, write_parquet_checked
 
 
@@ -63,8 +63,9 @@ def training_samples(indicators: DataFrame, params: TradingParams) -> tuple[Data
     """Scaled samples of every series with targets, filter label and split, and the scaling of series with 'train' samples."""
     rows = cut_lineage(X.labelled_rows(indicators, params.horizon), "labelled-rows")
     scaler = cut_lineage(X.scaler_fit(rows), "scaler")
-    sequences = X.add_sequences(X.scale_features(rows, scaler, X.FEATURES, "_x"), "_x", params.window)
-    samples = X.with_filter_label(X.chronological_tail(sequences), params.take_profit, params.stop_loss)
+    marked = X.chronological_tail(rows, counted=bounded_broadcast(X.sample_range(rows, params.window)))
+    sequences = X.add_sequences(X.scale_features(marked, scaler, X.FEATURES, "_x"), "_x", params.window)
+    samples = X.with_filter_label(sequences, params.take_profit, params.stop_loss)
     samples = cut_lineage(samples.select(*SERIES, "timestamp", "seq", "y_up", "y_dn", "label", "split"), "training-samples")
     trained = samples.filter(F.col("split") == "train").select(*SERIES).distinct()
     return samples, scaler.join(trained, list(SERIES), "left_semi")

@@ -42,3 +42,13 @@ def test_threshold_search_keeps_merged_records(spark, small):
         assert r.params == earlier.get((r.pair, r.timeframe), {}) | {
             "take_profit": b.take_profit, "stop_loss": b.stop_loss, "buy_threshold": b.buy_threshold,
             "sell_threshold": b.sell_threshold, "sharpe_ratio": b.score}
+
+
+def test_sequences_are_made_once(spark, small):
+    """The split needs no second pass over the sequences, which are many times larger than the rows."""
+    rows = D.cut_lineage(D.labelled(spark, small), "rows")
+    made = D.training_set(rows, D.X.scaler_fit(rows))
+    assert made._jdf.queryExecution().optimizedPlan().toString().count("collect_list(") == 1
+    want = D.X.chronological_tail(D.X.add_sequences(rows.withColumn("_x", F.array("close")), "_x", D.WINDOW))
+    key = ["pair", "timeframe", "timestamp", "split"]
+    assert sorted(made.select(key).collect()) == sorted(want.select(key).collect())
