@@ -68,3 +68,10 @@ def test_only_complete_records_of_whole_numbers_count(spark):
 
 def test_nothing_tuned_gives_no_rows(bars, lengths, tmp_path):
     assert datasets.tuned_training_set(bars, lengths.limit(0), str(tmp_path)).count() == 0
+
+
+def test_sequences_of_each_class_are_made_once(bars, lengths, tmp_path):
+    """The split needs no second pass over the sequences."""
+    classes = {(own[-1] - 1).bit_length() for own in OWN.values()}
+    plan = datasets.tuned_training_set(bars, lengths, str(tmp_path))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("collect_list(") == len(classes)
