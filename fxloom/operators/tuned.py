@@ -21,7 +21,7 @@ from fxloom.operators.indicators import MACHINE_EPSILON, positioned
 from fxloom.operators.positions import BLOCK, DEFAULT_BLOCK_ROWS, HALO, SERIES_ROWS, block_window, with_blocks, with_positions
 from fxloom.operators.registry import merge_params
 from fxloom.operators.smoothing import Smoothing, smooth
-from fxloom.session import cut_lineage, ship_package
+from fxloom.session import bounded_broadcast, cut_lineage, ship_package
 
 LENGTHS = ("sma_len", "rsi_len", "macd_fast", "macd_slow", "stoch_len", "win")
 SIGNAL, SMOOTH, ATR = 9, 3, 14
@@ -61,6 +61,11 @@ def _sliding(pdf: pd.DataFrame) -> pd.DataFrame:
     return pdf[~pdf[HALO]].drop(columns=HALO)
 
 
+def of_known_series(clean: DataFrame, lengths: DataFrame) -> DataFrame:
+    """Bars of series with lengths. A semi-join drops the others before repeats are sorted out, which shuffles all bars."""
+    return clean.join(bounded_broadcast(lengths.select(*SERIES)), list(SERIES), "left_semi")
+
+
 def tuned_indicators(clean: DataFrame, lengths: DataFrame, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """All indicators under each series' own lengths, rows with a null dropped and renumbered.
 
@@ -68,7 +73,9 @@ def tuned_indicators(clean: DataFrame, lengths: DataFrame, block_rows: int = DEF
     grows when a length needs it, which only a series longer than that can.
     """
     ship_package(clean.sparkSession)
-    bars = positioned(clean.select(*SERIES, "timestamp", *VALUES).join(lengths, list(SERIES)))
+    lengths = cut_lineage(lengths, "series-lengths")
+    known = of_known_series(clean, lengths).select(*SERIES, "timestamp", *VALUES)
+    bars = positioned(known.join(bounded_broadcast(lengths), list(SERIES)))
     bars = cut_lineage(bars.filter(F.greatest(*LENGTHS) < F.col(SERIES_ROWS)), "positioned-bars")
     longest = bars.agg(F.max(F.greatest(*LENGTHS))).first()[0] or 1
     behind = longest + 2 * SMOOTH
@@ -93,15 +100,16 @@ def labelled_by_own_horizon(rows: DataFrame) -> DataFrame:
     return moved.withColumn("y_up", y_up).withColumn("y_dn", y_dn)
 
 
-def own_sequences(rows: DataFrame, vector: str, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
+def own_sequences(rows: DataFrame, vector: str, counted: DataFrame | None = None, block_rows: int = DEFAULT_BLOCK_ROWS) -> DataFrame:
     """``seq``: the vectors of the ``win`` rows before each row, oldest first.
 
     Look-backs are read in classes of doubling length, each with one window that is at
-    most twice as long as needed.
+    most twice as long as needed. Each class reads ``rows`` anew. ``counted``, if given, has the same
+    ``win`` values and is cheaper to look them up in.
     """
     scale = F.ceil(F.log2("win")).cast("int")
     parts = None
-    for (k,) in sorted(rows.select(scale).distinct().collect()):
+    for (k,) in sorted((rows if counted is None else counted).select(scale).distinct().collect()):
         most = 2 ** k
         blocked = with_blocks(rows.filter(scale == k), block_rows=max(block_rows, most), behind=most)
         seen = F.collect_list(vector).over(block_window().rowsBetween(-most, -1))

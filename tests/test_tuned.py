@@ -75,3 +75,13 @@ def test_sequences_of_each_class_are_made_once(bars, lengths, tmp_path):
     classes = {(own[-1] - 1).bit_length() for own in OWN.values()}
     plan = datasets.tuned_training_set(bars, lengths, str(tmp_path))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("collect_list(") == len(classes)
+
+
+def test_series_without_lengths_are_dropped_before_the_shuffle(spark, small):
+    """Bars of series without lengths are never sorted out of repeats: the semi-join lies below the aggregate."""
+    from fxloom.operators.tuned import of_known_series
+    from fxloom.plans.series import clean_series
+
+    lengths = spark.createDataFrame([("EURUSD", "1hour", 50)], "pair string, timeframe string, sma_len int")
+    plan = of_known_series(clean_series(spark, small), lengths)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Aggregate") < plan.index("LeftSemi")
