@@ -60,15 +60,19 @@ class ModelBundle:
 
 
 def training_samples(indicators: DataFrame, params: TradingParams) -> tuple[DataFrame, DataFrame]:
-    """Scaled samples of every series with targets, filter label and split, and the scaling of series with 'train' samples."""
+    """Scaled samples of every series with targets, filter label and split, and the scaling of series with 'train' samples.
+
+    The rows are written to cut the lineage. Their sequences are ``window`` times as large,
+    so each reader makes them anew.
+    """
     rows = cut_lineage(X.labelled_rows(indicators, params.horizon), "labelled-rows")
     scaler = cut_lineage(X.scaler_fit(rows), "scaler")
     marked = X.chronological_tail(rows, counted=bounded_broadcast(X.sample_range(rows, params.window)))
     sequences = X.add_sequences(X.scale_features(marked, scaler, X.FEATURES, "_x"), "_x", params.window)
     samples = X.with_filter_label(sequences, params.take_profit, params.stop_loss)
-    samples = cut_lineage(samples.select(*SERIES, "timestamp", "seq", "y_up", "y_dn", "label", "split"), "training-samples")
-    trained = samples.filter(F.col("split") == "train").select(*SERIES).distinct()
-    return samples, scaler.join(trained, list(SERIES), "left_semi")
+    trained = marked.filter((F.col("position") >= params.window) & (F.col("split") == "train")).select(*SERIES).distinct()
+    return (samples.select(*SERIES, "timestamp", "seq", "y_up", "y_dn", "label", "split"),
+            scaler.join(trained, list(SERIES), "left_semi"))
 
 
 def fit_bundle(indicators: DataFrame, path: str, params: TradingParams = TradingParams(), trees: int = 100) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fxloom.operators import indicators as I
-from fxloom.operators.bundle import ModelBundle, TradingParams, fit_bundle
+from fxloom.operators.bundle import ModelBundle, TradingParams, fit_bundle, training_samples
 from fxloom.plans.model_trading import backtest, current_signals
 from tests.frames import bars_frame, random_walk
 
@@ -83,3 +83,10 @@ def test_nothing_to_train_on_gives_no_rows(spark, bars, tmp_path):
     short = bars.filter(F.col("pair") == "AUDUSD")
     assert backtest(short, str(tmp_path / "short")).count() == 0
     assert fit_bundle(I.build_indicators(short.limit(0)), str(tmp_path / "empty")).count() == 0
+
+
+def test_sequences_are_not_stored(spark, bars):
+    """They are many times as large as the rows that they are made from."""
+    samples, _ = training_samples(I.build_indicators(bars), PARAMS)
+    assert "seq" in samples.columns and samples.inputFiles()
+    assert all("seq" not in spark.read.parquet(f).columns for f in samples.inputFiles())
